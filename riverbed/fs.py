@@ -45,3 +45,10 @@ def delete(spark: SparkSession, path: str) -> None:
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Sorted numbers N of the entries ``<prefix>N`` inside ``path``."""
     return sorted(int(n[len(prefix):]) for n in list_names(spark, path) if n.startswith(prefix))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files below ``path``."""
+    fs, Path = _fs(spark, path)
+    p = Path(path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0

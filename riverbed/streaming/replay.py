@@ -14,8 +14,6 @@ judged against the watermark left by the batches before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,43 +37,51 @@ def second_batch(ts: str | Column) -> Column:
 
 
 class Replay:
-    """Release a table to file-stream readers one arrival batch at a time.
+    """Release tables to file-stream readers one arrival batch at a time.
 
-    ``batch_by`` is a ``bigint`` column that orders batches; rows where it is
-    null are never released. Use :meth:`stream` to build streaming
-    DataFrames, start the queries, then call :meth:`run`.
+    ``inputs`` maps a name to ``(table, batch_by)``, where ``batch_by`` is a
+    ``bigint`` column that orders batches; rows where it is null are never
+    released. Several tables share one batch sequence, so two streams can be
+    replayed in step. Use :meth:`stream` to build streaming DataFrames, start
+    the queries, then call :meth:`run`.
     """
 
-    def __init__(self, spark: SparkSession, df: DataFrame, batch_by: Column,
-                 root: str | None = None, spread: Iterable[str] | None = None):
+    def __init__(self, spark: SparkSession, inputs: dict[str, tuple[DataFrame, Column]],
+                 root: str | None = None):
         self.spark = spark
         self.root = root or scratch_dir(spark, "replay")
-        self.schema = df.schema
-        self.staged = f"{self.root}/staged"
-        self.live = f"{self.root}/live"
-        staged = df.withColumn(BATCH_COL, batch_by).where(F.col(BATCH_COL).isNotNull())
-        # Range-partition on the batch number plus a row hash, so one file set
-        # per batch is written by few tasks and a hot batch still spreads out.
-        spread_cols = list(spread) if spread is not None else df.columns
-        (staged.repartitionByRange(F.col(BATCH_COL), F.xxhash64(*spread_cols))
-               .write.partitionBy(BATCH_COL).mode("errorifexists").parquet(self.staged))
-        fs.mkdirs(spark, self.live)
-        self.batches = fs.numbered(spark, self.staged, f"{BATCH_COL}=")
+        self.schemas = {}
+        found: set[int] = set()
+        for name, (df, batch_by) in inputs.items():
+            self.schemas[name] = df.schema
+            staged = df.withColumn(BATCH_COL, batch_by).where(F.col(BATCH_COL).isNotNull())
+            # Range-partition on the batch number plus a row hash: each batch is
+            # written by few tasks, and a hot batch still spreads over several.
+            (staged.repartitionByRange(F.col(BATCH_COL), F.xxhash64(*df.columns))
+                   .write.partitionBy(BATCH_COL).mode("errorifexists")
+                   .parquet(f"{self.root}/staged/{name}"))
+            fs.mkdirs(spark, f"{self.root}/live/{name}")
+            found.update(fs.numbered(spark, f"{self.root}/staged/{name}", f"{BATCH_COL}="))
+        self.batches = sorted(found)
         self.released = 0
 
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """A streaming DataFrame over the released batches, with the table's schema."""
-        reader = (self.spark.readStream.schema(self.schema)
+    def stream(self, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+        """A streaming DataFrame over the released batches of one input."""
+        name = name or next(iter(self.schemas))
+        reader = (self.spark.readStream.schema(self.schemas[name])
                   .option("recursiveFileLookup", "true"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.live)
+        return reader.parquet(f"{self.root}/live/{name}")
 
     def release_next(self) -> int:
-        """Move the next batch into the watched folder; returns its number."""
+        """Move the next batch of every input into its watched folder."""
         b = self.batches[self.released]
-        name = f"{BATCH_COL}={b}"
-        fs.rename(self.spark, f"{self.staged}/{name}", f"{self.live}/{name}")
+        part = f"{BATCH_COL}={b}"
+        for name in self.schemas:
+            src = f"{self.root}/staged/{name}/{part}"
+            if part in fs.list_names(self.spark, f"{self.root}/staged/{name}"):
+                fs.rename(self.spark, src, f"{self.root}/live/{name}/{part}")
         self.released += 1
         return b
 
@@ -83,18 +89,45 @@ class Replay:
     def done(self) -> bool:
         return self.released >= len(self.batches)
 
-    def run(self, queries: list[StreamingQuery], stop_after: int | None = None) -> None:
+    def run(self, queries: list[StreamingQuery], stop_after: int | None = None,
+            wait: str = "all") -> None:
         """Release batches in order, letting every query finish each one.
 
+        ``wait="all"`` waits with ``processAllAvailable``. Queries with a
+        processing-time timeout always have another batch to run, so for them
+        ``wait="offset"`` waits until the released files have been committed.
         With ``stop_after`` only that many further batches are released, so a
         caller can stop the queries and restart them from their checkpoints.
         """
         todo = len(self.batches) - self.released
         if stop_after is not None:
             todo = min(todo, stop_after)
+        settle = _processed if wait == "all" else _committed
         for q in queries:
-            q.processAllAvailable()
+            settle(q, self.released)
         for _ in range(todo):
             self.release_next()
             for q in queries:
-                q.processAllAvailable()
+                settle(q, self.released)
+
+
+def _processed(q: StreamingQuery, released: int) -> None:
+    q.processAllAvailable()
+
+
+def _committed(q: StreamingQuery, released: int, poll: float = 0.05) -> None:
+    """Wait until a file-source query has committed its ``released``-th file batch."""
+    import re
+    import time
+
+    if released == 0:
+        return
+    while True:
+        if q.exception() is not None:
+            raise q.exception()
+        for p in reversed(q.recentProgress):
+            sources = p.sources
+            found = re.search(r"logOffset\D*(\d+)", str(sources[0].endOffset)) if sources else None
+            if found and int(found.group(1)) >= released - 1:
+                return
+        time.sleep(poll)

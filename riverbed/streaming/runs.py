@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from riverbed import fs
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import batch_writer, last_batch, last_per_key, read_emissions
 from riverbed.streaming.query import start
@@ -40,30 +41,47 @@ def state_partitions(spark: SparkSession, n: int | None):
 class ReplayRun:
     """One pipeline, one sink, one checkpoint, fed by a :class:`Replay`."""
 
-    def __init__(self, spark: SparkSession, df: DataFrame, batch_by: Column,
-                 transform: Callable[[DataFrame], DataFrame], *, mode: str = "append",
-                 name: str = "run", partitions: int | None = None, root: str | None = None):
+    def __init__(self, spark: SparkSession, df: DataFrame | dict[str, tuple[DataFrame, Column]],
+                 batch_by: Column | None, transform: Callable[..., DataFrame], *,
+                 mode: str = "append", name: str = "run", partitions: int | None = None,
+                 root: str | None = None,
+                 foreach_batch: Callable[[str], Callable[[DataFrame, int], None]] | None = None,
+                 trigger: str | None = None, wait: str = "all"):
         self.spark = spark
         self.root = root or scratch_dir(spark, name)
         self.mode = mode
         self.partitions = partitions
-        self.replay = Replay(spark, df, batch_by, root=f"{self.root}/replay")
+        inputs = df if isinstance(df, dict) else {"input": (df, batch_by)}
+        self.replay = Replay(spark, inputs, root=f"{self.root}/replay")
+        if partitions is None:
+            # Size state partitions to the data: about one per 256 MB of input,
+            # never more than the session's shuffle partitions.
+            staged = fs.size(spark, f"{self.root}/replay/staged")
+            cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self.partitions = max(1, min(cap, -(-staged // (256 << 20))))
         self.transform = transform
+        self.foreach_batch = foreach_batch
+        self.trigger = trigger
+        self.wait = wait
         self.out = f"{self.root}/out"
         self.checkpoint = f"{self.root}/checkpoint"
         self.query = None
         self.schema = None
 
     def start(self) -> None:
-        result = self.transform(self.replay.stream())
+        streams = [self.replay.stream(n) for n in self.replay.schemas]
+        result = self.transform(*streams)
         self.schema = result.schema
         with state_partitions(self.spark, self.partitions):
-            if self.mode == "append":
+            if self.foreach_batch is not None:
+                self.query = start(result, foreach_batch=self.foreach_batch(self.out),
+                                   checkpoint=self.checkpoint, mode=self.mode, trigger=self.trigger)
+            elif self.mode == "append":
                 self.query = start(result, sink="parquet", path=self.out,
-                                   checkpoint=self.checkpoint, mode="append")
+                                   checkpoint=self.checkpoint, mode="append", trigger=self.trigger)
             else:
                 self.query = start(result, foreach_batch=batch_writer(self.out),
-                                   checkpoint=self.checkpoint, mode=self.mode)
+                                   checkpoint=self.checkpoint, mode=self.mode, trigger=self.trigger)
 
     def stop(self) -> None:
         if self.query is not None:
@@ -76,7 +94,7 @@ class ReplayRun:
             while True:
                 if self.query is None:
                     self.start()
-                self.replay.run([self.query], stop_after=restart_every)
+                self.replay.run([self.query], stop_after=restart_every, wait=self.wait)
                 if self.replay.done:
                     break
                 self.stop()
@@ -97,7 +115,7 @@ class ReplayRun:
         return last_per_key(read_emissions(self.spark, self.out, self.schema), keys or [])
 
 
-def replay_result(spark: SparkSession, df: DataFrame, batch_by: Column,
+def replay_result(spark: SparkSession, df, batch_by: Column | None,
                   transform: Callable[[DataFrame], DataFrame], *, mode: str = "append",
                   keys: list[str] | None = None, name: str = "run",
                   partitions: int | None = None, restart_every: int | None = None) -> DataFrame:
