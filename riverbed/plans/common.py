@@ -37,3 +37,11 @@ def timed_payload_sql(topic: str, seconds_per_unit: int, extra: str = "") -> str
 def tokens_sql(col: str) -> str:
     return (f"CASE WHEN {col} = '' THEN [''] WHEN rtrim({col}, ' ') = '' THEN []::VARCHAR[] "
             f"ELSE string_split(rtrim({col}, ' '), ' ') END")
+
+
+# A timestamp as UTC text "yyyy-MM-dd HH:mm:ss" plus "." and the fraction
+# without trailing zeros when it is not zero (DuckDB's microsecond() counts
+# from the start of the minute, hence the modulo).
+def ts_text_sql(col: str) -> str:
+    return (f"(strftime({col}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({col}) % 1000000 = 0 THEN '' "
+            f"ELSE '.' || rtrim(lpad((microsecond({col}) % 1000000)::VARCHAR, 6, '0'), '0') END)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riverbed.functions import decode_utf8, hour_start, ts_text
 from riverbed.operators import readings
 from riverbed.operators.state import running_max_map
-from riverbed.plans.common import load
+from riverbed.plans.common import load, ts_text_sql
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import last_per_key, read_emissions
 from riverbed.sinks.fan_out import fan_out
@@ -223,12 +223,8 @@ def device_type_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs["parquet"]
 
 
-DEVICE_TYPE_FAN_OUT_SQL = """
-SELECT deviceType AS key,
-       strftime("time", '%Y-%m-%d %H:%M:%S') ||
-       CASE WHEN microsecond("time") % 1000000 = 0 THEN ''
-            ELSE '.' || rtrim(lpad((microsecond("time") % 1000000)::VARCHAR, 6, '0'), '0') END AS value
-FROM device_readings"""
+DEVICE_TYPE_FAN_OUT_SQL = f"""
+SELECT deviceType AS key, {ts_text_sql('"time"')} AS value FROM device_readings"""
 
 
 def file_sink_formats_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ class ReplayRun:
                  mode: str = "append", name: str = "run", partitions: int | None = None,
                  root: str | None = None,
                  foreach_batch: Callable[[str], Callable[[DataFrame, int], None]] | None = None,
-                 trigger: str | None = None, wait: str = "all"):
+                 trigger: str | None = None, wait: str = "all", writer: object | None = None):
         self.spark = spark
         self.root = root or scratch_dir(spark, name)
         self.mode = mode
@@ -62,6 +62,7 @@ class ReplayRun:
         self.transform = transform
         self.foreach_batch = foreach_batch
         self.trigger = trigger
+        self.writer = writer
         self.wait = wait
         self.out = f"{self.root}/out"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -73,7 +74,10 @@ class ReplayRun:
         result = self.transform(*streams)
         self.schema = result.schema
         with state_partitions(self.spark, self.partitions):
-            if self.foreach_batch is not None:
+            if self.writer is not None:
+                self.query = start(result, foreach=self.writer, checkpoint=self.checkpoint,
+                                   mode=self.mode, trigger=self.trigger)
+            elif self.foreach_batch is not None:
                 self.query = start(result, foreach_batch=self.foreach_batch(self.out),
                                    checkpoint=self.checkpoint, mode=self.mode, trigger=self.trigger)
             elif self.mode == "append":
