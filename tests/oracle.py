@@ -2,72 +2,62 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["broker_messages", "device_readings", "timed_lines", "ad_impressions", "ad_clicks",
           "rate_ticks", "code_lookup", "airport_csv", "region_csv"]
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
 
 
-def _norm_value(v):
+def duck(data_dir: str, sql: str):
+    """DuckDB result as a pandas DataFrame (for brute-force checks)."""
+    return connect(data_dir).execute(sql).df()
+
+
+def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.11g}")
-    if isinstance(v, pd.Timestamp):
+        return "NaN" if math.isnan(v) else float(f"{v:.11g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.11g}")
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if isinstance(v, list):
-        return tuple(_norm_value(x) for x in v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def _sorted(rows):
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
 def spark_rows(sdf) -> list[tuple]:
-    pdf = sdf.toPandas()
-    for c in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            pdf[c] = pdf[c].astype("object")
-    return rows(pdf)
+    return _sorted(tuple(norm(x) for x in row) for row in sdf.collect())
 
 
 def duck_rows(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
-    pdf = duck(data_dir, sql)
-    assert list(pdf.columns) == columns, (list(pdf.columns), columns)
-    for c in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            pdf[c] = pdf[c].astype("object")
-    return rows(pdf)
+    cur = connect(data_dir).execute(sql)
+    names = [d[0] for d in cur.description]
+    assert names == columns, (names, columns)
+    return _sorted(tuple(norm(x) for x in row) for row in cur.fetchall())
