@@ -38,8 +38,13 @@ def millis_floor(ts: Column) -> Column:
     return us - us % F.lit(1000)
 
 
-def watermarks(df: DataFrame, batch_col: str, time_col: str, delay: str | int) -> DataFrame:
-    """Per arrival batch: the watermark before it and the final watermark (µs)."""
+def watermarks(df: DataFrame, batch_col: str, time_col: str, delay: str | int,
+               start: int = 0) -> DataFrame:
+    """Per arrival batch: the watermark before it and the final watermark (µs).
+
+    ``start`` is the watermark before the first batch (the epoch, or what
+    earlier input left behind when the batches continue a stream).
+    """
     d = _micros(delay)
     per_batch = (df.where(F.col(time_col).isNotNull())
                    .groupBy(batch_col)
@@ -47,19 +52,20 @@ def watermarks(df: DataFrame, batch_col: str, time_col: str, delay: str | int) -
     order = Window.orderBy(batch_col)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    floor = F.lit(max(start, 0))
     return per_batch.select(
         batch_col,
-        F.greatest(F.coalesce(F.max("_m").over(before), F.lit(0)), F.lit(0)).alias(WM_BEFORE),
-        F.greatest(F.max("_m").over(whole), F.lit(0)).alias(WM_FINAL))
+        F.greatest(F.coalesce(F.max("_m").over(before), floor), floor).alias(WM_BEFORE),
+        F.greatest(F.max("_m").over(whole), floor).alias(WM_FINAL))
 
 
-def judge(df: DataFrame, batch_col: str, time_col: str, delay: str | int) -> DataFrame:
+def judge(df: DataFrame, batch_col: str, time_col: str, delay: str | int, start: int = 0) -> DataFrame:
     """Add the watermark before each row's batch and the final watermark.
 
     Rows whose ``time_col`` is null do not move the watermark; they keep
     both columns too.
     """
-    return df.join(watermarks(df, batch_col, time_col, delay), batch_col, "left")
+    return df.join(watermarks(df, batch_col, time_col, delay, start), batch_col, "left")
 
 
 def on_time(end: Column) -> Column:

@@ -43,5 +43,6 @@ def tokens_sql(col: str) -> str:
 # without trailing zeros when it is not zero (DuckDB's microsecond() counts
 # from the start of the minute, hence the modulo).
 def ts_text_sql(col: str) -> str:
-    return (f"(strftime({col}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({col}) % 1000000 = 0 THEN '' "
-            f"ELSE '.' || rtrim(lpad((microsecond({col}) % 1000000)::VARCHAR, 6, '0'), '0') END)")
+    utc = f"timezone('UTC', {col})"
+    return (f"(strftime({utc}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({utc}) % 1000000 = 0 THEN '' "
+            f"ELSE '.' || rtrim(lpad((microsecond({utc}) % 1000000)::VARCHAR, 6, '0'), '0') END)")

@@ -14,6 +14,8 @@ judged against the watermark left by the batches before it.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,6 +87,17 @@ class Replay:
         self.released += 1
         return b
 
+    def close(self) -> None:
+        """Release one empty batch so that queries run once more on the final watermark.
+
+        Needed when no-data batches are switched off (see :func:`lean_batches`):
+        append mode then emits the groups the last watermark closed.
+        """
+        for name, schema in self.schemas.items():
+            empty = self.spark.createDataFrame([], schema)
+            empty.coalesce(1).write.mode("errorifexists").parquet(
+                f"{self.root}/live/{name}/{BATCH_COL}=closing")
+
     @property
     def done(self) -> bool:
         return self.released >= len(self.batches)
@@ -111,6 +124,31 @@ class Replay:
                 settle(q, self.released)
 
 
+@contextmanager
+def lean_batches(spark: SparkSession):
+    """Start queries that run only when data arrives and judge lateness by the
+    watermark left by the previous batch.
+
+    Without the empty batches Spark otherwise runs after every watermark
+    move, a replay needs half the micro-batches; finish it with
+    :meth:`Replay.close`. Settings are taken when a query starts, so only
+    queries started inside the block are affected.
+    """
+    keys = {"spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _processed(q: StreamingQuery, released: int) -> None:
     q.processAllAvailable()
 
