@@ -68,10 +68,13 @@ class Replay:
         self.released = 0
 
     def stream(self, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-        """A streaming DataFrame over the released batches of one input."""
+        """A streaming DataFrame over the released batches of one input.
+
+        Released files sit side by side in one flat folder, so each trigger
+        lists a single directory.
+        """
         name = name or next(iter(self.schemas))
-        reader = (self.spark.readStream.schema(self.schemas[name])
-                  .option("recursiveFileLookup", "true"))
+        reader = self.spark.readStream.schema(self.schemas[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(f"{self.root}/live/{name}")
@@ -82,8 +85,9 @@ class Replay:
         part = f"{BATCH_COL}={b}"
         for name in self.schemas:
             src = f"{self.root}/staged/{name}/{part}"
-            if part in fs.list_names(self.spark, f"{self.root}/staged/{name}"):
-                fs.rename(self.spark, src, f"{self.root}/live/{name}/{part}")
+            for f in fs.list_names(self.spark, src):
+                if f.endswith(".parquet") and not f.startswith("."):
+                    fs.rename(self.spark, f"{src}/{f}", f"{self.root}/live/{name}/{b:020d}-{f}")
         self.released += 1
         return b
 
@@ -95,8 +99,11 @@ class Replay:
         """
         for name, schema in self.schemas.items():
             empty = self.spark.createDataFrame([], schema)
-            empty.coalesce(1).write.mode("errorifexists").parquet(
-                f"{self.root}/live/{name}/{BATCH_COL}=closing")
+            closing = f"{self.root}/closing/{name}"
+            empty.coalesce(1).write.mode("errorifexists").parquet(closing)
+            for f in fs.list_names(self.spark, closing):
+                if f.endswith(".parquet") and not f.startswith("."):
+                    fs.rename(self.spark, f"{closing}/{f}", f"{self.root}/live/{name}/closing-{f}")
 
     @property
     def done(self) -> bool:
