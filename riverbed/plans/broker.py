@@ -151,6 +151,35 @@ def payload_uneven_window_counts(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("window_start", "window_end", "value", "count")
 
 
+def payload_lateness_by_key(spark: SparkSession, data_dir: str, delay: str = "2 minutes") -> DataFrame:
+    """Per producer key and arrival hour: parsed payloads, how many a watermark would drop, and the worst lag.
+
+    Shows which producers deliver late. The watermark is the stream's (one
+    micro-batch per arrival hour, greatest event time minus ``delay``);
+    ``max_lag_s`` is the largest broker time minus event time, in seconds.
+    """
+    rows = timed_payloads(_messages(spark, data_dir), "seconds",
+                          keep=(decode_utf8("key").alias("key"), "timestamp",
+                                hour_batch("timestamp").alias(ARRIVAL)))
+    judged = lateness.judge(rows, ARRIVAL, "eventTime", delay)
+    late = F.unix_micros("eventTime") <= F.col(lateness.WM_BEFORE)
+    lag = (F.unix_micros("timestamp") - F.unix_micros("eventTime")) / F.lit(1_000_000.0)
+    return (judged.groupBy("key", hour_start("timestamp").alias("hour_start"))
+                  .agg(F.count(F.lit(1)).alias("n_parsed"), F.count_if(late).alias("n_late"),
+                       F.max(lag).alias("max_lag_s")))
+
+
+PAYLOAD_LATENESS_BY_KEY_SQL = f"""
+SELECT key, make_timestamp(b * 3600000000) AS hour_start, count(*) AS n_parsed,
+       count(*) FILTER (WHERE epoch_us(eventTime) <= wb) AS n_late,
+       max((epoch_us(ts) - epoch_us(eventTime)) / 1000000.0) AS max_lag_s
+FROM (WITH p AS ({timed_payload_sql('timed-words', 1, ', decode(key) AS key, "timestamp" AS ts, epoch_us("timestamp") // 3600000000 AS b')}),
+      m AS (SELECT b, max(epoch_us(eventTime) - epoch_us(eventTime) % 1000) - 120000000 AS mx FROM p GROUP BY b),
+      wm AS (SELECT b, greatest(coalesce(max(mx) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS wb FROM m)
+      SELECT * FROM p JOIN wm USING (b))
+GROUP BY key, b"""
+
+
 def producer_activity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 5) -> DataFrame:
     """Sessions of activity per producer key, closed after a gap of ``gap_minutes``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import decode_utf8, hour_start, ts_text
 from riverbed.operators import readings
+from riverbed.operators.sql import sql_over
 from riverbed.operators.state import running_max_map
 from riverbed.plans.common import load, ts_text_sql
 from riverbed.session import scratch_dir
@@ -52,8 +53,8 @@ def device_sql_signal_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     The filter uses a column the projection drops; SQL ordering puts NaN
     above every number, so NaN readings pass.
     """
-    _readings(spark, data_dir).createOrReplaceTempView("device_readings")
-    return spark.sql("SELECT device FROM device_readings WHERE signal > 10")
+    return sql_over(_readings(spark, data_dir), "device_readings",
+                    "SELECT device FROM device_readings WHERE signal > 10")
 
 
 DEVICE_SQL_SIGNAL_FILTER_SQL = """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import bucket, to_second
 from riverbed.operators.joins import cross_join, enrich
+from riverbed.operators.sql import sql_over
 from riverbed.plans.common import load
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import last_per_key, read_emissions
@@ -48,8 +49,7 @@ def sql_running_total_count(spark: SparkSession, data_dir: str, view: str = "rat
     result is the last count emitted.
     """
     def count_sql(stream: DataFrame) -> DataFrame:
-        stream.createOrReplaceTempView(view)
-        return spark.sql(f"SELECT count(*) AS count FROM {view}").withColumn("_one", F.lit(1))
+        return sql_over(stream, view, f"SELECT count(*) AS count FROM {view}").withColumn("_one", F.lit(1))
 
     run = ReplayRun(spark, _ticks(spark, data_dir), _day("timestamp"), count_sql,
                     mode="update", name="sql-count")

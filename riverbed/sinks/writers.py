@@ -25,7 +25,10 @@ def row_file_writer(out: str):
         def open(self, partition_id, epoch_id):
             import pyarrow.fs as pafs
 
-            self.fs, root = pafs.FileSystem.from_uri(out if "://" in out else "file://" + out)
+            if "://" in out:
+                self.fs, root = pafs.FileSystem.from_uri(out)
+            else:
+                self.fs, root = pafs.LocalFileSystem(), out.removeprefix("file:")
             folder = f"{root}/epoch={epoch_id}"
             self.fs.create_dir(folder, recursive=True)
             self.path = f"{folder}/part-{partition_id:05d}.jsonl"

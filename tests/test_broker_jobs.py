@@ -24,6 +24,7 @@ CASES = [
     (broker.payload_uneven_window_counts, broker.PAYLOAD_UNEVEN_WINDOW_COUNTS_SQL),
     (broker.trending_words_per_window, broker.TRENDING_WORDS_PER_WINDOW_SQL),
     (broker.producer_activity_sessions, broker.PRODUCER_ACTIVITY_SESSIONS_SQL),
+    (broker.payload_lateness_by_key, broker.PAYLOAD_LATENESS_BY_KEY_SQL),
 ]
 
 
