@@ -46,3 +46,15 @@ def sliding_count(df: DataFrame, time_col: str, size: str, slide: str, delay: st
     agg = (with_lateness(df, time_col, delay)
            .groupBy(F.window(time_col, size, slide), *keys).count())
     return agg.select(*window_columns(), *keys, "count")
+
+
+def arrival_window(df: DataFrame, tick_col: str, size: str, slide: str, cols: tuple[str, ...]) -> DataFrame:
+    """Rows of the last ``size`` of ticks, emitted every ``slide``, without aggregating.
+
+    Windows are ``[s, s + size)`` for ``s`` a multiple of ``slide`` since the
+    epoch; each is emitted at ``s + slide`` (the tick that closes it when
+    ticks start at ``slide``), as ``emit_time``. Every row is copied into
+    each window holding its tick.
+    """
+    win = F.window(tick_col, size, slide)
+    return df.select((win.start + F.expr(f"INTERVAL {slide}")).alias("emit_time"), *cols)

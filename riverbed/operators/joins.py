@@ -14,10 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def enrich(stream: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
     """Stateless inner equi-join of a stream (or table) with a static table.
 

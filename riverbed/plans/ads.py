@@ -10,15 +10,12 @@ from riverbed.functions import hour_start
 from riverbed.operators.joins import has_match_after, interval_join, latest_before
 from riverbed.operators.windows import value_ahead
 from riverbed.plans.common import load
+from riverbed.streaming.replay import day_batch
 from riverbed.streaming.runs import ReplayRun
 
 HOUR_US = 3_600_000_000
-DAY_US = 86_400_000_000
 
 
-def _day(col: str):
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(DAY_US)).cast("bigint")
-
 
 def _impressions(spark, data_dir):
     return load(spark, data_dir, "ad_impressions")
@@ -42,8 +39,8 @@ def ad_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
                              "impressionTime", "clickTime", "1 hour",
                              left_delay="2 minutes", right_delay="3 minutes")
 
-    run = ReplayRun(spark, {"impressions": (imp, _day("impressionTime")),
-                            "clicks": (clk, _day("clickTime"))}, None, join,
+    run = ReplayRun(spark, {"impressions": (imp, day_batch("impressionTime")),
+                            "clicks": (clk, day_batch("clickTime"))}, None, join,
                     mode="append", name="interval-join")
     return run.run().result().select("impressionAdId", "impressionTime", "clickAdId", "clickTime")
 
@@ -118,7 +115,7 @@ def impression_stream_dedup(spark: SparkSession, data_dir: str, restart_every: i
         return (stream.withWatermark("impressionTime", "2 minutes")
                       .dropDuplicates(["impressionTime", "impressionAdId"]))
 
-    run = ReplayRun(spark, _impressions(spark, data_dir), _day("impressionTime"), dedup,
+    run = ReplayRun(spark, _impressions(spark, data_dir), day_batch("impressionTime"), dedup,
                     mode="append", name="dedup")
     return run.run(restart_every=restart_every).result().select("impressionTime", "impressionAdId")
 

@@ -16,18 +16,15 @@ from riverbed.sinks.emissions import last_per_key, read_emissions
 from riverbed.sinks.fan_out import fan_out
 from riverbed.sinks.files import round_trip
 from riverbed.sinks.tables import merge_latest, read_latest
+from riverbed.streaming.replay import day_batch
 from riverbed.streaming.runs import ReplayRun
 
-DAY_US = 86_400_000_000
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "device_readings")
 
 
-def day_batch(col: str):
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(DAY_US)).cast("bigint")
-
 
 def device_strong_signals(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Readings with signal >= threshold (0.5), as ``(device, signal)``."""
@@ -160,6 +157,11 @@ FROM (SELECT deviceType, device,
 GROUP BY 1"""
 
 
+# The idle re-emission repeats a key's map unchanged, so the last map per type
+# is the same as without it.
+RUNNING_MAX_SIGNAL_IDLE_EMIT_SQL = RUNNING_MAX_SIGNAL_MAP_SQL
+
+
 def running_max_signal_idle_emit(spark: SparkSession, data_dir: str,
                                  idle: str = "60 seconds") -> DataFrame:
     """The running maximum map per device type as a custom stateful operator.

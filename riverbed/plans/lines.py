@@ -9,25 +9,22 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import format_row, hour_start, to_second
 from riverbed.operators import lateness
+from riverbed.operators.event_time import arrival_window
 from riverbed.operators.tokens import tokenize, word_count
 from riverbed.plans.common import load, tokens_sql, ts_text_sql
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import read_emissions
 from riverbed.sinks.writers import read_row_files, row_file_writer
-from riverbed.streaming.replay import hour_batch
+from riverbed.streaming.replay import day_batch, hour_batch
 from riverbed.streaming.runs import ReplayRun
 
 ARRIVAL = "_arrival_hour"
-DAY_US = 86_400_000_000
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "timed_lines")
 
 
-def _day(col: str):
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(DAY_US)).cast("bigint")
-
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per single-space token of every line."""
@@ -133,10 +130,9 @@ def arrival_window_upper(spark: SparkSession, data_dir: str) -> DataFrame:
     and are emitted at ``s + 2 s``. Each row is copied into its windows; no
     aggregation.
     """
-    lines = _lines(spark, data_dir).select(to_second("receivedTime").alias("_tick"), "line")
-    win = F.window("_tick", "3 seconds", "2 seconds")
-    return lines.select((win.start + F.expr("INTERVAL 2 SECONDS")).alias("emit_time"),
-                        F.upper("line").alias("line"))
+    lines = _lines(spark, data_dir).select(to_second("receivedTime").alias("_tick"),
+                                           F.upper("line").alias("line"))
+    return arrival_window(lines, "_tick", "3 seconds", "2 seconds", ("line",))
 
 
 def per_batch_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -166,7 +162,7 @@ def format_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         return write
 
     src = _lines(spark, data_dir)
-    run = ReplayRun(spark, src, _day("receivedTime"), lambda s: s, name="format-rows",
+    run = ReplayRun(spark, src, day_batch("receivedTime"), lambda s: s, name="format-rows",
                     foreach_batch=render)
     run.run()
     from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -178,7 +174,7 @@ def for_each_row_file_writer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed row through a per-partition writer, one file per partition and epoch."""
     src = _lines(spark, data_dir)
     out = scratch_dir(spark, "row-files")
-    run = ReplayRun(spark, src, _day("receivedTime"), lambda s: s, name="row-writer",
+    run = ReplayRun(spark, src, day_batch("receivedTime"), lambda s: s, name="row-writer",
                     writer=row_file_writer(out))
     run.run()
     return read_row_files(spark, out, src.schema)

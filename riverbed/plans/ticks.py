@@ -16,14 +16,11 @@ from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import last_per_key, read_emissions
 from riverbed.sources import read_rate
 from riverbed.streaming.query import start
+from riverbed.streaming.replay import day_batch
 from riverbed.streaming.runs import ReplayRun
 
-DAY_US = 86_400_000_000
 
 
-def _day(col: str):
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(DAY_US)).cast("bigint")
-
 
 def _ticks(spark, data_dir):
     return load(spark, data_dir, "rate_ticks")
@@ -51,7 +48,7 @@ def sql_running_total_count(spark: SparkSession, data_dir: str, view: str = "rat
     def count_sql(stream: DataFrame) -> DataFrame:
         return sql_over(stream, view, f"SELECT count(*) AS count FROM {view}").withColumn("_one", F.lit(1))
 
-    run = ReplayRun(spark, _ticks(spark, data_dir), _day("timestamp"), count_sql,
+    run = ReplayRun(spark, _ticks(spark, data_dir), day_batch("timestamp"), count_sql,
                     mode="update", name="sql-count")
     run.run()
     return last_per_key(read_emissions(spark, run.out, run.schema), ["_one"]).select("count")
@@ -148,7 +145,7 @@ def continuous_truncation(spark: SparkSession, rows_per_second: int, checkpoint:
 
 def parquet_sink_with_restart(spark: SparkSession, data_dir: str, restart_every: int = 2) -> DataFrame:
     """Ticks appended to Parquet exactly once, the query stopped and resumed along the way."""
-    run = ReplayRun(spark, _ticks(spark, data_dir), _day("timestamp"), lambda s: s,
+    run = ReplayRun(spark, _ticks(spark, data_dir), day_batch("timestamp"), lambda s: s,
                     mode="append", name="parquet-restart")
     return run.run(restart_every=restart_every).result()
 

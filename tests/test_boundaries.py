@@ -81,3 +81,20 @@ def test_running_max_map_entries(spark):
     df = spark.createDataFrame(rows, "deviceType string, device string, signal double")
     got = {r.deviceType: r.mapDeviceSignal for r in entries_to_map(max_signal_entries(df)).collect()}
     assert got == {"pc": {"a": 5.0, "b": 2.0, "d": float("inf")}, "cam": {}, None: {"z": 1.0}}
+
+
+def test_arrival_window_letters(spark):
+    """Letters a..z arrive one per tick from tick 1; every 2 ticks the last 3 are emitted."""
+    import string
+
+    from riverbed.operators.event_time import arrival_window
+
+    rows = [(EPOCH + dt.timedelta(seconds=i + 1), c) for i, c in enumerate(string.ascii_lowercase)]
+    df = spark.createDataFrame(rows, "tick timestamp, c string").select("tick", F.upper("c").alias("c"))
+    out = arrival_window(df, "tick", "3 seconds", "2 seconds", ("c",)).collect()
+    by_tick = {}
+    for r in out:
+        by_tick.setdefault(int((r.emit_time - EPOCH).total_seconds()), []).append(r.c)
+    assert len(by_tick) == 14 and len(out) == 39
+    assert sorted(by_tick[2]) == ["A", "B"] and sorted(by_tick[4]) == ["B", "C", "D"]
+    assert sorted(by_tick[26]) == ["X", "Y", "Z"] and by_tick[28] == ["Z"]
