@@ -172,7 +172,7 @@ def running_max_signal_idle_emit(spark: SparkSession, data_dir: str,
     """
     run = ReplayRun(spark, _readings(spark, data_dir), day_batch("time"),
                     lambda s: running_max_map(s, idle=idle), mode="update", name="running-max-idle",
-                    trigger="every:1 second", wait="offset")
+                    trigger="every:1 second", wait="offset", lean=False)
     run.run()
     return last_per_key(read_emissions(spark, run.out, run.schema), ["deviceType"])
 

@@ -8,7 +8,7 @@ writes to a checkpointed sink, and the result is read back from that sink.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from riverbed import fs
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import batch_writer, last_batch, last_per_key, read_emissions
 from riverbed.streaming.query import start
-from riverbed.streaming.replay import Replay
+from riverbed.streaming.replay import Replay, lean_batches
 
 
 @contextmanager
@@ -38,15 +38,31 @@ def state_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
+def partitions_for(spark: SparkSession, staged: str) -> int:
+    """State partitions sized to the data: about one per 256 MB of staged
+    input, at least one and at most the session's shuffle partitions."""
+    size = fs.size(spark, staged)
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-size // (256 << 20))))
+
+
 class ReplayRun:
-    """One pipeline, one sink, one checkpoint, fed by a :class:`Replay`."""
+    """One pipeline, one sink, one checkpoint, fed by a :class:`Replay`.
+
+    ``lean`` starts the query without the empty batches Spark runs after each
+    watermark move (see :func:`replay.lean_batches`) and closes the replay
+    with one empty batch; results are the same with half the micro-batches.
+    Queries with processing-time timeouts need those empty batches, so they
+    run with ``lean=False``.
+    """
 
     def __init__(self, spark: SparkSession, df: DataFrame | dict[str, tuple[DataFrame, Column]],
                  batch_by: Column | None, transform: Callable[..., DataFrame], *,
                  mode: str = "append", name: str = "run", partitions: int | None = None,
                  root: str | None = None,
                  foreach_batch: Callable[[str], Callable[[DataFrame, int], None]] | None = None,
-                 trigger: str | None = None, wait: str = "all", writer: object | None = None):
+                 trigger: str | None = None, wait: str = "all", writer: object | None = None,
+                 lean: bool = True):
         self.spark = spark
         self.root = root or scratch_dir(spark, name)
         self.mode = mode
@@ -54,11 +70,8 @@ class ReplayRun:
         inputs = df if isinstance(df, dict) else {"input": (df, batch_by)}
         self.replay = Replay(spark, inputs, root=f"{self.root}/replay")
         if partitions is None:
-            # Size state partitions to the data: about one per 256 MB of input,
-            # never more than the session's shuffle partitions.
-            staged = fs.size(spark, f"{self.root}/replay/staged")
-            cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            self.partitions = max(1, min(cap, -(-staged // (256 << 20))))
+            self.partitions = partitions_for(spark, f"{self.root}/replay/staged")
+        self.lean = lean
         self.transform = transform
         self.foreach_batch = foreach_batch
         self.trigger = trigger
@@ -73,7 +86,8 @@ class ReplayRun:
         streams = [self.replay.stream(n) for n in self.replay.schemas]
         result = self.transform(*streams)
         self.schema = result.schema
-        with state_partitions(self.spark, self.partitions):
+        with state_partitions(self.spark, self.partitions), \
+                (lean_batches(self.spark) if self.lean else nullcontext()):
             if self.writer is not None:
                 self.query = start(result, foreach=self.writer, checkpoint=self.checkpoint,
                                    mode=self.mode, trigger=self.trigger)
@@ -100,6 +114,9 @@ class ReplayRun:
                     self.start()
                 self.replay.run([self.query], stop_after=restart_every, wait=self.wait)
                 if self.replay.done:
+                    if self.lean:
+                        self.replay.close()
+                        self.query.processAllAvailable()
                     break
                 self.stop()
         finally:
