@@ -36,3 +36,15 @@ def to_second(c: str | Column) -> Column:
 def bucket(c: str | Column, n: int) -> Column:
     """A join key derived as the value modulo ``n``, as an integer."""
     return F.pmod(_col(c), F.lit(n)).cast("int")
+
+
+def processing_time() -> Column:
+    """The processing time of the query; constant within a micro-batch."""
+    return F.current_timestamp()
+
+
+def defined_at() -> Column:
+    """The time the expression was built, as a constant (not re-read per batch)."""
+    import datetime as dt
+
+    return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")

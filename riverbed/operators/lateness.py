@@ -78,6 +78,19 @@ def closed(end: Column) -> Column:
     return F.unix_micros(end) <= F.col(WM_FINAL)
 
 
+def _watermark_table(per_batch_max: DataFrame, batch_col: str, delay_us: int, start: int = 0) -> DataFrame:
+    """Watermarks from one row per batch holding its greatest event time (µs, whole ms)."""
+    order = Window.orderBy(batch_col)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    floor = F.lit(max(start, 0))
+    m = F.col("_m") - F.lit(delay_us)
+    return per_batch_max.select(
+        batch_col,
+        F.greatest(F.coalesce(F.max(m).over(before), floor), floor).alias(WM_BEFORE),
+        F.greatest(F.max(m).over(whole), floor).alias(WM_FINAL))
+
+
 def backfill_counts(df: DataFrame, batch_col: str, time_col: str, delay: str | int,
                     keys: tuple[str, ...], mode: str,
                     window: tuple[str, str] | None = None) -> DataFrame:
@@ -89,26 +102,33 @@ def backfill_counts(df: DataFrame, batch_col: str, time_col: str, delay: str | i
     before its batch. Append keeps only groups the final watermark has
     closed; update keeps every group with a counted row; complete counts
     every row, late ones too.
+
+    Rows are first counted per (arrival batch, group): all rows of such a
+    cell share their lateness, so the watermark table is joined to these
+    partial counts, not to the rows.
     """
     if mode not in ("append", "update", "complete"):
         raise ValueError(mode)
-    rows = df.where(F.col(time_col).isNotNull())
-    if mode != "complete":
-        rows = judge(rows, batch_col, time_col, delay)
+    base = df.where(F.col(time_col).isNotNull())
+    rows = base
     if window is not None:
-        rows = rows.withColumn("_win", F.window(time_col, *window))
+        rows = base.withColumn("_win", F.window(time_col, *window))
         group = [F.col("_win.start").alias("window_start"), F.col("_win.end").alias("window_end")]
-        end = F.col("_win.end")
+        names, end = ["window_start", "window_end"], "window_end"
     else:
-        group = [F.col(time_col)]
-        end = F.col(time_col)
+        group, names, end = [F.col(time_col)], [time_col], time_col
     if mode == "complete":
         return rows.groupBy(*group, *keys).count()
-    counted = (rows.where(on_time(end))
-               .groupBy(*group, *keys)
-               .agg(F.count(F.lit(1)).alias("count"), F.max(WM_FINAL).alias(WM_FINAL)))
+    cells = rows.groupBy(batch_col, *group, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    # The per-batch maxima come straight from the rows: partial aggregation
+    # leaves one row per batch and task, so no task ever holds a whole batch.
+    per_batch = base.groupBy(batch_col).agg(F.max(millis_floor(F.col(time_col))).alias("_m"))
+    marks = _watermark_table(per_batch, batch_col, _micros(delay))
+    judged = cells.join(marks, batch_col).where(on_time(F.col(end)))
+    counted = (judged.groupBy(*names, *keys)
+                     .agg(F.sum("_n").alias("count"), F.max(WM_FINAL).alias(WM_FINAL)))
     if mode == "append":
-        counted = counted.where(closed(F.col("window_end") if window is not None else F.col(time_col)))
+        counted = counted.where(closed(F.col(end)))
     return counted.drop(WM_FINAL)
 
 

@@ -98,3 +98,20 @@ def test_arrival_window_letters(spark):
     assert len(by_tick) == 14 and len(out) == 39
     assert sorted(by_tick[2]) == ["A", "B"] and sorted(by_tick[4]) == ["B", "C", "D"]
     assert sorted(by_tick[26]) == ["X", "Y", "Z"] and by_tick[28] == ["Z"]
+
+
+def test_small_helpers(spark):
+    from riverbed.functions import label, or_else
+    from riverbed.operators.readings import conform, select_where, tag
+    from riverbed.operators.udf import filter_batches, map_batches
+
+    df = spark.createDataFrame([(0, 0.7), (2, 20.0), (5, None), (None, 11.0)], "i int, s double")
+    names = {r.i: r.name for r in df.select("i", label("i", ["router", "meter", "camera"]).alias("name")).collect()}
+    assert names == {0: "router", 2: "camera", 5: None, None: None}
+    assert sorted(r.i for r in select_where(df, ["i"], "s > 10").collect() if r.i is not None) == [2]
+    assert conform(df, "n BIGINT, signal DOUBLE").dtypes == [("n", "bigint"), ("signal", "double")]
+    assert tag(df, "mode", "append").select("mode").distinct().first().mode == "append"
+    assert sorted(r.x for r in df.select(or_else("i", -1).alias("x")).collect()) == [-1, 0, 2, 5]
+    doubled = map_batches(df, lambda p: p.assign(s=p.s * 2), "i int, s double")
+    assert sorted(r.s for r in doubled.collect() if r.s is not None) == [1.4, 22.0, 40.0]
+    assert filter_batches(df, lambda p: p.s > 10).count() == 2
