@@ -55,7 +55,7 @@ class Replay:
     """
 
     def __init__(self, spark: SparkSession, inputs: dict[str, tuple[DataFrame, Column]],
-                 root: str | None = None):
+                 root: str | None = None, shuffle: bool = False):
         self.spark = spark
         self.root = root or scratch_dir(spark, "replay")
         self.schemas = {}
@@ -63,10 +63,16 @@ class Replay:
         for name, (df, batch_by) in inputs.items():
             self.schemas[name] = df.schema
             staged = df.withColumn(BATCH_COL, batch_by).where(F.col(BATCH_COL).isNotNull())
-            # Range-partition on the batch number plus a row hash: each batch is
-            # written by few tasks, and a hot batch still spreads over several.
-            (staged.repartitionByRange(F.col(BATCH_COL), F.xxhash64(*df.columns))
-                   .write.partitionBy(BATCH_COL).mode("errorifexists")
+            if shuffle:
+                # Any input order: range-partition on the batch number plus a row
+                # hash, so each batch is written by few tasks and a hot batch
+                # still spreads over several.
+                staged = staged.repartitionByRange(F.col(BATCH_COL), F.xxhash64(*df.columns))
+            else:
+                # Input in arrival order (the usual case for logs and topics):
+                # one pass, each task writing the few batches it spans.
+                staged = staged.sortWithinPartitions(BATCH_COL)
+            (staged.write.partitionBy(BATCH_COL).mode("errorifexists")
                    .parquet(f"{self.root}/staged/{name}"))
             fs.mkdirs(spark, f"{self.root}/live/{name}")
             found.update(fs.numbered(spark, f"{self.root}/staged/{name}", f"{BATCH_COL}="))
