@@ -34,6 +34,7 @@ def fan_out(spark: SparkSession, src: DataFrame, batch_by: Column,
     finally:
         for q in queries.values():
             q.stop()
+    replay.discard()
     return {fmt: spark.read.schema(schemas[fmt]).format(fmt).load(f"{root}/{fmt}") for fmt in formats}
 
 

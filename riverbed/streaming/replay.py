@@ -117,6 +117,10 @@ class Replay:
                 if f.endswith(".parquet") and not f.startswith("."):
                     fs.rename(self.spark, f"{closing}/{f}", f"{self.root}/live/{name}/closing-{f}")
 
+    def discard(self) -> None:
+        """Remove the staged and released copies (made by this replay) once queries are done."""
+        fs.delete(self.spark, self.root)
+
     @property
     def done(self) -> bool:
         return self.released >= len(self.batches)

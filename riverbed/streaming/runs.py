@@ -117,6 +117,8 @@ class ReplayRun:
                     if self.lean:
                         self.replay.close()
                         self.query.processAllAvailable()
+                    self.stop()
+                    self.replay.discard()
                     break
                 self.stop()
         finally:
