@@ -185,3 +185,25 @@ def test_backfill_equals_stream(spark, mode):
     back = backfill_counts(df, "step", "eventTime", "10 seconds", ("word",), mode,
                            window=("10 seconds", "5 seconds"))
     assert {(r.window_start, r.word): r["count"] for r in back.collect()} == final
+
+
+def test_idle_key_emits_its_map_once_more(spark):
+    """After the idle timeout a key re-emits its map once, and only once."""
+    import time
+
+    from riverbed.operators.state import running_max_map
+
+    rows = [(0, "pc", "a", 3.0, ts(1)), (0, "pc", "a", 5.0, ts(2)), (0, "cam", "b", -1.0, ts(3))]
+    df = spark.createDataFrame(rows, "step bigint, deviceType string, device string, signal double, time timestamp")
+    replay = Replay(spark, {"input": (df, F.col("step"))})
+    result = running_max_map(replay.stream().drop("step"), idle="2 seconds")
+    out = f"{scratch_dir(spark, 'idle')}/out"
+    q = start(result, foreach_batch=batch_writer(out), checkpoint=f"{out}-checkpoint", mode="update",
+              trigger="every:1 second")
+    try:
+        replay.release_next()
+        time.sleep(9)
+    finally:
+        q.stop()
+    emitted = [(r.deviceType, r.mapDeviceSignal) for r in read_emissions(spark, out, result.schema).collect()]
+    assert sorted(emitted) == sorted([("pc", {"a": 5.0}), ("pc", {"a": 5.0}), ("cam", {}), ("cam", {})])
