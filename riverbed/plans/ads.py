@@ -122,3 +122,23 @@ def impression_stream_dedup(spark: SparkSession, data_dir: str, restart_every: i
 
 IMPRESSION_STREAM_DEDUP_SQL = """
 SELECT DISTINCT impressionTime, impressionAdId FROM ad_impressions"""
+
+
+def impression_repeats_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per impression hour: rows, distinct rows and repeated copies, to watch the feed's duplicates.
+
+    Two aggregations: copies are counted per distinct (time, ad) first, with
+    map-side combining, then summed per hour.
+    """
+    per_row = (_impressions(spark, data_dir)
+               .groupBy("impressionTime", "impressionAdId").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_row.groupBy(hour_start("impressionTime").alias("hour_start"))
+                   .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+                   .withColumn("n_repeats", F.col("n_rows") - F.col("n_distinct")))
+
+
+IMPRESSION_REPEATS_PER_HOUR_SQL = """
+SELECT make_timestamp(epoch_us(impressionTime) // 3600000000 * 3600000000) AS hour_start,
+       sum(n) AS n_rows, count(*) AS n_distinct, sum(n) - count(*) AS n_repeats
+FROM (SELECT impressionTime, impressionAdId, count(*) AS n FROM ad_impressions GROUP BY ALL)
+GROUP BY 1"""

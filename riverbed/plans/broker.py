@@ -289,3 +289,26 @@ g AS (SELECT *, sum(nw) OVER (PARTITION BY key ORDER BY t, nw DESC ROWS UNBOUNDE
 SELECT key, min(eventTime) AS session_start, max(eventTime) + INTERVAL 5 MINUTE AS session_end,
        count(*) AS n_messages
 FROM g GROUP BY key, sid"""
+
+
+def redeliveries_per_topic_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and arrival hour: records, distinct records and redelivered copies.
+
+    A record is identified by (topic, partition, offset); copies are counted
+    per record first (map-side combined), then summed per topic and hour of
+    the record's broker time.
+    """
+    per_record = (_messages(spark, data_dir)
+                  .groupBy("topic", "partition", "offset", hour_start("timestamp").alias("hour_start"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_record.groupBy("topic", "hour_start")
+                      .agg(F.sum("_n").alias("n_records"), F.count(F.lit(1)).alias("n_distinct"))
+                      .withColumn("n_redelivered", F.col("n_records") - F.col("n_distinct")))
+
+
+REDELIVERIES_PER_TOPIC_HOUR_SQL = """
+SELECT topic, hour_start, sum(n) AS n_records, count(*) AS n_distinct, sum(n) - count(*) AS n_redelivered
+FROM (SELECT topic, "partition", "offset",
+             make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour_start, count(*) AS n
+      FROM broker_messages GROUP BY ALL)
+GROUP BY 1, 2"""

@@ -25,6 +25,7 @@ CASES = [
     (broker.trending_words_per_window, broker.TRENDING_WORDS_PER_WINDOW_SQL),
     (broker.producer_activity_sessions, broker.PRODUCER_ACTIVITY_SESSIONS_SQL),
     (broker.payload_lateness_by_key, broker.PAYLOAD_LATENESS_BY_KEY_SQL),
+    (broker.redeliveries_per_topic_hour, broker.REDELIVERIES_PER_TOPIC_HOUR_SQL),
 ]
 
 
