@@ -38,6 +38,19 @@ def millis_floor(ts: Column) -> Column:
     return us - us % F.lit(1000)
 
 
+def _watermark_table(per_batch_max: DataFrame, batch_col: str, delay_us: int, start: int = 0) -> DataFrame:
+    """Watermarks from one row per batch holding its greatest event time (µs, whole ms)."""
+    order = Window.orderBy(batch_col)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    floor = F.lit(max(start, 0))
+    m = F.col("_m") - F.lit(delay_us)
+    return per_batch_max.select(
+        batch_col,
+        F.greatest(F.coalesce(F.max(m).over(before), floor), floor).alias(WM_BEFORE),
+        F.greatest(F.max(m).over(whole), floor).alias(WM_FINAL))
+
+
 def watermarks(df: DataFrame, batch_col: str, time_col: str, delay: str | int,
                start: int = 0) -> DataFrame:
     """Per arrival batch: the watermark before it and the final watermark (µs).
@@ -45,18 +58,10 @@ def watermarks(df: DataFrame, batch_col: str, time_col: str, delay: str | int,
     ``start`` is the watermark before the first batch (the epoch, or what
     earlier input left behind when the batches continue a stream).
     """
-    d = _micros(delay)
     per_batch = (df.where(F.col(time_col).isNotNull())
                    .groupBy(batch_col)
-                   .agg((F.max(millis_floor(F.col(time_col))) - F.lit(d)).alias("_m")))
-    order = Window.orderBy(batch_col)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    floor = F.lit(max(start, 0))
-    return per_batch.select(
-        batch_col,
-        F.greatest(F.coalesce(F.max("_m").over(before), floor), floor).alias(WM_BEFORE),
-        F.greatest(F.max("_m").over(whole), floor).alias(WM_FINAL))
+                   .agg(F.max(millis_floor(F.col(time_col))).alias("_m")))
+    return _watermark_table(per_batch, batch_col, _micros(delay), start)
 
 
 def judge(df: DataFrame, batch_col: str, time_col: str, delay: str | int, start: int = 0) -> DataFrame:
@@ -78,19 +83,6 @@ def closed(end: Column) -> Column:
     return F.unix_micros(end) <= F.col(WM_FINAL)
 
 
-def _watermark_table(per_batch_max: DataFrame, batch_col: str, delay_us: int, start: int = 0) -> DataFrame:
-    """Watermarks from one row per batch holding its greatest event time (µs, whole ms)."""
-    order = Window.orderBy(batch_col)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    floor = F.lit(max(start, 0))
-    m = F.col("_m") - F.lit(delay_us)
-    return per_batch_max.select(
-        batch_col,
-        F.greatest(F.coalesce(F.max(m).over(before), floor), floor).alias(WM_BEFORE),
-        F.greatest(F.max(m).over(whole), floor).alias(WM_FINAL))
-
-
 def backfill_counts(df: DataFrame, batch_col: str, time_col: str, delay: str | int,
                     keys: tuple[str, ...], mode: str,
                     window: tuple[str, str] | None = None) -> DataFrame:
