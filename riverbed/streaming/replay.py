@@ -82,11 +82,13 @@ class Replay:
     def stream(self, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
         """A streaming DataFrame over the released batches of one input.
 
-        Released files sit side by side in one flat folder, so each trigger
-        lists a single directory.
+        The watched folder only ever holds the batch being released: a batch
+        arrives as one atomic folder rename, and batches every query has
+        committed are moved aside, so each trigger lists one small folder.
         """
         name = name or next(iter(self.schemas))
-        reader = self.spark.readStream.schema(self.schemas[name])
+        reader = (self.spark.readStream.schema(self.schemas[name])
+                  .option("recursiveFileLookup", "true"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(f"{self.root}/live/{name}")
@@ -96,13 +98,18 @@ class Replay:
         b = self.batches[self.released]
         part = f"{BATCH_COL}={b}"
         for name in self.schemas:
-            src = f"{self.root}/staged/{name}/{part}"
-            for f in fs.list_names(self.spark, src):
-                if f.endswith(".parquet") and not f.startswith("."):
-                    fs.rename(self.spark, f"{src}/{f}", f"{self.root}/live/{name}/{b:020d}-{f}")
+            self._retire(name)
+            if part in fs.list_names(self.spark, f"{self.root}/staged/{name}"):
+                fs.rename(self.spark, f"{self.root}/staged/{name}/{part}", f"{self.root}/live/{name}/{part}")
         self.released += 1
         return b
 
+    def _retire(self, name: str) -> None:
+        """Move batches that every query has committed out of the watched folder."""
+        fs.mkdirs(self.spark, f"{self.root}/done/{name}")
+        for d in fs.list_names(self.spark, f"{self.root}/live/{name}"):
+            fs.rename(self.spark, f"{self.root}/live/{name}/{d}", f"{self.root}/done/{name}/{d}")
+
     def close(self) -> None:
         """Release one empty batch so that queries run once more on the final watermark.
 
@@ -113,9 +120,8 @@ class Replay:
             empty = self.spark.createDataFrame([], schema)
             closing = f"{self.root}/closing/{name}"
             empty.coalesce(1).write.mode("errorifexists").parquet(closing)
-            for f in fs.list_names(self.spark, closing):
-                if f.endswith(".parquet") and not f.startswith("."):
-                    fs.rename(self.spark, f"{closing}/{f}", f"{self.root}/live/{name}/closing-{f}")
+            self._retire(name)
+            fs.rename(self.spark, closing, f"{self.root}/live/{name}/{BATCH_COL}=closing")
 
     def discard(self) -> None:
         """Remove the staged and released copies (made by this replay) once queries are done."""
