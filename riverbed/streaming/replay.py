@@ -38,12 +38,6 @@ def day_batch(ts: str | Column) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("bigint")
 
 
-def second_batch(ts: str | Column) -> Column:
-    """Arrival batch number of a timestamp: its UTC second since the epoch."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(1_000_000)).cast("bigint")
-
-
 class Replay:
     """Release tables to file-stream readers one arrival batch at a time.
 

@@ -115,3 +115,15 @@ def test_small_helpers(spark):
     doubled = map_batches(df, lambda p: p.assign(s=p.s * 2), "i int, s double")
     assert sorted(r.s for r in doubled.collect() if r.s is not None) == [1.4, 22.0, 40.0]
     assert filter_batches(df, lambda p: p.s > 10).count() == 2
+
+
+def test_fan_out_sinks_receive_the_same_rows(spark, tmp_path):
+    from riverbed.sinks.fan_out import fan_out
+
+    rows = [(i % 3, EPOCH + dt.timedelta(hours=i), None if i == 4 else f"t{i % 2}") for i in range(10)] * 2
+    df = spark.createDataFrame(rows, "day bigint, time timestamp, kind string")
+    out = fan_out(spark, df, F.col("day"), lambda s: s.select("kind", F.col("time").cast("string").alias("v")),
+                  str(tmp_path / "fan"), formats=("json", "parquet"))
+    a = sorted((str(r.kind), r.v) for r in out["json"].collect())
+    b = sorted((str(r.kind), r.v) for r in out["parquet"].collect())
+    assert a == b and len(a) == 20
