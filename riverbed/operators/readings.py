@@ -121,3 +121,21 @@ def latest_order(time: str = "time") -> Column:
         F.when(F.isnan(s) | s.isNull(), F.lit(0.0)).otherwise(s),
         F.col("deviceType").isNotNull(),
         F.coalesce(F.col("deviceType"), F.lit("")))
+
+
+def signal_outliers(df: DataFrame, z: float = 3.0) -> DataFrame:
+    """Finite readings more than ``z`` population standard deviations from
+    the mean of their device type's finite signals in the same UTC hour.
+
+    The statistics are one row per (type, hour), partial per task; joining
+    them back is a broadcast of that small table chosen from its measured
+    size, so the readings themselves are not shuffled.
+    """
+    s = F.col("signal")
+    finite = df.where(is_finite(s)).withColumn("hour_start", hour_start("time"))
+    stats = (finite.groupBy(F.col("deviceType").alias("_t"), F.col("hour_start").alias("_h"))
+                   .agg(F.avg(s).alias("mean_signal"), F.stddev_pop(s).alias("std_signal")))
+    joined = finite.join(stats, F.col("deviceType").eqNullSafe(F.col("_t")) & (F.col("hour_start") == F.col("_h")))
+    far = F.abs(F.col("signal") - F.col("mean_signal")) > F.lit(z) * F.col("std_signal")
+    return joined.where(far).select("deviceType", "hour_start", "device", "time", "signal",
+                                    "mean_signal", "std_signal")

@@ -98,6 +98,21 @@ FROM (SELECT *, CASE WHEN isfinite(signal) THEN signal END AS f FROM device_read
 GROUP BY 1, 2"""
 
 
+def device_signal_outliers(spark: SparkSession, data_dir: str, z: float = 3.0) -> DataFrame:
+    """Readings far (more than 3 standard deviations) from their type's hourly mean, for fault finding."""
+    return readings.signal_outliers(_readings(spark, data_dir), z)
+
+
+DEVICE_SIGNAL_OUTLIERS_SQL = """
+WITH f AS (SELECT *, make_timestamp(epoch_us("time") // 3600000000 * 3600000000) AS hour_start
+           FROM device_readings WHERE isfinite(signal)),
+s AS (SELECT deviceType, hour_start, avg(signal) AS mean_signal, stddev_pop(signal) AS std_signal
+      FROM f GROUP BY ALL)
+SELECT f.deviceType, f.hour_start, device, "time", signal, mean_signal, std_signal
+FROM f JOIN s ON f.deviceType IS NOT DISTINCT FROM s.deviceType AND f.hour_start = s.hour_start
+WHERE abs(signal - mean_signal) > 3.0 * std_signal"""
+
+
 def device_type_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of finite signals per device type."""
     return readings.signal_quantiles(_readings(spark, data_dir))

@@ -18,6 +18,7 @@ CASES = [
     (devices.device_type_mean_signal, devices.DEVICE_TYPE_MEAN_SIGNAL_SQL),
     (devices.device_type_counts, devices.DEVICE_TYPE_COUNTS_SQL),
     (devices.device_hourly_signal_stats, devices.DEVICE_HOURLY_SIGNAL_STATS_SQL),
+    (devices.device_signal_outliers, devices.DEVICE_SIGNAL_OUTLIERS_SQL),
     (devices.device_type_message_hourly_counts, devices.DEVICE_TYPE_MESSAGE_HOURLY_COUNTS_SQL),
     (devices.running_max_signal_map, devices.RUNNING_MAX_SIGNAL_MAP_SQL),
     (devices.device_latest_reading_upsert, devices.DEVICE_LATEST_READING_UPSERT_SQL),
