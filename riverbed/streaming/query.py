@@ -3,11 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 MODES = ("append", "update", "complete")
+# Above this many folders Spark lists files with a distributed job; a file
+# stream lists its folder on every trigger, which is cheaper on the driver.
+SERIAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Apply SQL settings while queries start; a query keeps the values it started with."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
@@ -54,9 +74,10 @@ def start(df: DataFrame, *, checkpoint: str, sink: str = "parquet", path: str |
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w = with_trigger(w, trigger)
-    if foreach_batch is not None:
-        return w.foreachBatch(foreach_batch).start()
-    if foreach is not None:
-        return w.foreach(foreach).start()
-    w = w.format(sink)
-    return w.start(path) if path else w.start()
+    with session_settings(df.sparkSession, SERIAL_LISTING):
+        if foreach_batch is not None:
+            return w.foreachBatch(foreach_batch).start()
+        if foreach is not None:
+            return w.foreach(foreach).start()
+        w = w.format(sink)
+        return w.start(path) if path else w.start()

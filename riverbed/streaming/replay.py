@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed import fs
+from riverbed.streaming.query import session_settings
 from riverbed.session import scratch_dir
 
 BATCH_COL = "_arrival_batch"
@@ -76,9 +77,8 @@ class Replay:
     def stream(self, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
         """A streaming DataFrame over the released batches of one input.
 
-        The watched folder only ever holds the batch being released: a batch
-        arrives as one atomic folder rename, and batches every query has
-        committed are moved aside, so each trigger lists one small folder.
+        A batch arrives as one atomic folder rename, so a trigger never sees
+        half a batch.
         """
         name = name or next(iter(self.schemas))
         reader = (self.spark.readStream.schema(self.schemas[name])
@@ -92,18 +92,11 @@ class Replay:
         b = self.batches[self.released]
         part = f"{BATCH_COL}={b}"
         for name in self.schemas:
-            self._retire(name)
             if part in fs.list_names(self.spark, f"{self.root}/staged/{name}"):
                 fs.rename(self.spark, f"{self.root}/staged/{name}/{part}", f"{self.root}/live/{name}/{part}")
         self.released += 1
         return b
 
-    def _retire(self, name: str) -> None:
-        """Move batches that every query has committed out of the watched folder."""
-        fs.mkdirs(self.spark, f"{self.root}/done/{name}")
-        for d in fs.list_names(self.spark, f"{self.root}/live/{name}"):
-            fs.rename(self.spark, f"{self.root}/live/{name}/{d}", f"{self.root}/done/{name}/{d}")
-
     def close(self) -> None:
         """Release one empty batch so that queries run once more on the final watermark.
 
@@ -114,7 +107,6 @@ class Replay:
             empty = self.spark.createDataFrame([], schema)
             closing = f"{self.root}/closing/{name}"
             empty.coalesce(1).write.mode("errorifexists").parquet(closing)
-            self._retire(name)
             fs.rename(self.spark, closing, f"{self.root}/live/{name}/{BATCH_COL}=closing")
 
     def discard(self) -> None:
@@ -159,17 +151,8 @@ def lean_batches(spark: SparkSession):
     """
     keys = {"spark.sql.streaming.noDataMicroBatches.enabled": "false",
             "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    old = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
+    with session_settings(spark, keys):
         yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
 
 
 def _processed(q: StreamingQuery, released: int) -> None:
