@@ -119,3 +119,11 @@ def run_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndar
         valid[cut[(cut >= 0) & (cut < n)]] = False
     at = np.flatnonzero(valid)
     return mix(out[at]), at
+
+
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each sequence ``hashes[start:end]``, of any length."""
+    power, inverse = _power_tables(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[:len(hashes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
