@@ -162,15 +162,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = 25
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``(doc_id, text)`` from ``(doc_id, ids)``; null or empty ids give an empty text."""
+    """``(doc_id, ids, text)`` from ``(doc_id, ids)``; null or empty ids give an empty text."""
     def run(batches):
         decode = encoder(tokenizer_path).decode
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 texts = [decode(ids or b"") for ids in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str, piece_chars: int = 256) -> DataFrame:
