@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Runs that one worker keeps encoded before it starts anew.
-MEMORY = 400_000
+#: Runs that one worker keeps encoded before it starts anew (about 200 bytes each).
+MEMORY = 800_000
 _LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
 _WORD = re.compile(f"[{_LETTERS}]+")
 #: A mark between a letter and white space: the rules part it from the word, so it may stand alone.
-_MARKS = re.compile(r"([.,!?;:])(?<=[a-z].)(?= )")
+_MARKS = re.compile(r"([.,!?;:])(?<=[a-zß-öø-ÿ].)(?= )")
 _COMBINING = re.compile("[\u0300-\u036f]")
 
 
@@ -64,8 +64,10 @@ class TreeEncoder:
         if len(known) > MEMORY:
             known.clear()
         split = [self._runs(text or "") for text in texts]
+        found = [list(map(known.get, runs)) for runs in split]
+        gaps = [[i for i, ids in enumerate(parts) if ids is None] for parts in found]
         rest = []
-        for run in {run for runs in split for run in runs if run not in known}:
+        for run in {runs[i] for runs, gap in zip(split, gaps) for i in gap}:
             if len(run) > self.piece_chars:
                 known[run] = np.array(self.encode_run(run), "<u4").tobytes()
             elif _WORD.fullmatch(run):  # the rules change Latin letters one by one and never part them
@@ -73,9 +75,12 @@ class TreeEncoder:
                 known[run] = struct.pack(f"<{len(ids)}I", *ids)
             else:
                 rest.append(run)
-        for run, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else []):
-            known[run] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[run] for run in runs]) for runs in split]
+        for run, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else []):
+            known[run] = np.array(encoded.ids, "<u4").tobytes()
+        for runs, parts, gap in zip(split, found, gaps):
+            for i in gap:
+                parts[i] = known[runs[i]]
+        return [b"".join(parts) for parts in found]
 
     def _runs(self, text: str) -> list[str]:
         """The text's unsplit runs, in a form that repeats as often as it can and has the same ids."""

@@ -44,11 +44,12 @@ class WaveletMatrix:
     def build(tokens: np.ndarray, bits: int) -> WaveletMatrix:
         """Planes from the highest bit down; every plane is padded to whole steps."""
         n = len(tokens)
+        tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
         steps = max(1, -(-n // STEP))
         planes = np.zeros((bits, steps * STEP // 8), np.uint8)
         counts = np.zeros((bits, steps + 1), "<u4")
         for level in range(bits):
-            one = (tokens >> np.uint32(bits - 1 - level) & np.uint32(1)).astype(bool)
+            one = (tokens & tokens.dtype.type(1 << bits - 1 - level)) != 0
             packed = np.packbits(one)
             planes[level, :len(packed)] = packed
             np.cumsum(np.bitwise_count(planes[level]).reshape(steps, -1).sum(1), out=counts[level, 1:])
@@ -109,15 +110,15 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, put together from the lowest plane up."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if self.bits <= 16 else np.uint32)
         for level in reversed(range(self.bits)):
             one = np.unpackbits(self.planes[level], count=self.n).astype(bool)
             back = np.empty_like(out)
             zeros = int(self.zeros[level])
             back[~one] = out[:zeros]
-            back[one] = out[zeros:] | np.uint32(1 << self.bits - 1 - level)
+            back[one] = out[zeros:] | out.dtype.type(1 << self.bits - 1 - level)
             out = back
-        return out
+        return out.astype(np.uint32)
 
 
 def _shards(tokenizer_path: str, end_id: int | None, shard_tokens: int):
