@@ -9,7 +9,6 @@ run costs the stage it was in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riverbed.llm.lsh_forest import without_near_duplicates
 from riverbed.llm.personal_data import mask_personal_data
@@ -17,7 +16,7 @@ from riverbed.llm.queries import tokenizer_file
 from riverbed.llm.staging import staged
 from riverbed.llm.string_tiling import without_leaks
 from riverbed.llm.toxicity import train_toxicity, without_toxic
-from riverbed.llm.tree_bpe import decode_documents, encode_documents
+from riverbed.llm.tree_bpe import tokenize_documents
 from riverbed.session import table
 
 
@@ -43,9 +42,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ids (32 bits each, little-endian) and the text decoded from them."""
-    path = tokenizer_file("word_bpe_49k.json")
-    tokens = decode_documents(encode_documents(docs, path), path)
-    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
+    return tokenize_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

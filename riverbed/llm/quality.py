@@ -21,8 +21,8 @@ from riverbed.llm.labels import held_out, training_texts
 
 #: Buckets that words are hashed to, word forms, and the length of a vector.
 WORDS, FORMS, SIZE = 1 << 13, 1 << 11, 24
-#: Labelled texts that are learnt from, at most.
-SAMPLE = 20_000
+#: Labelled texts of either kind that are learnt from, at most.
+SAMPLE = 10_000
 #: Units of the hidden layer, and steps of training.
 HIDDEN, STEPS = 24, 600
 
@@ -138,7 +138,7 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple:
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Broadcast:
     """Word vectors from all of ``docs``, and a network fitted on the ``quality`` column of ``labels``.
 
-    The network learns from at most ``sample`` texts, none of them held out.
+    The network learns from at most ``sample`` texts of either kind, none of them held out.
     Without labels of both kinds every text gets the same score.
     """
     context = docs.sparkSession.sparkContext

@@ -14,21 +14,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.hashing import mix, text_blocks
-from riverbed.llm.labels import held_out, training_texts
+from riverbed.llm.hashing import ALPHANUMERIC, mix, text_blocks
+from riverbed.llm.labels import held_out, training_labels, training_texts
 
 #: Lengths of n-grams in UTF-8 bytes, and buckets that they are hashed to.
-LENGTHS, BUCKETS = (4, 5, 6), 1 << 20
-#: Labelled texts that are learnt from, at most.
-SAMPLE = 6000
+LENGTHS, BUCKETS = (5, 6, 7, 8), 1 << 22
+#: Labelled texts of either kind that are learnt from, at most.
+SAMPLE = 2000
 #: N-grams in fewer training texts, or with a log ratio nearer to 0, are left out.
-LEAST_TEXTS, LEAST_RATIO = 3, 1.0
+LEAST_TEXTS, LEAST_RATIO = 4, 2.0
 
 
 def _ngrams(column: pa.Array, known: np.ndarray | None = None):
     """First row, number of rows, and row and bucket of every distinct n-gram of a run of texts."""
     for at, data, offsets in text_blocks(pc.utf8_lower(column)):
-        data, rows = mix(data.astype(np.uint64) + np.uint64(1)), len(offsets) - 1
+        # anything between words counts as one kind of character, so that n-grams tell where a word begins
+        data, rows = mix(np.where(ALPHANUMERIC[data], data, 32).astype(np.uint64)), len(offsets) - 1
         owner = np.repeat(np.arange(rows), np.diff(offsets))
         found, value = [], np.zeros(len(data), np.uint64)
         for n in range(1, max(LENGTHS) + 1):
@@ -36,7 +37,7 @@ def _ngrams(column: pa.Array, known: np.ndarray | None = None):
                 break
             value = value[:len(data) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + data[n - 1:]
             if n in LENGTHS:
-                bucket = (mix(value.copy()) >> np.uint64(44)).astype(np.int64)
+                bucket = (mix(value.copy()) % np.uint64(BUCKETS)).astype(np.int64)
                 own = owner[:len(bucket)] == owner[n - 1:]
                 if known is not None:
                     own &= known[bucket]
@@ -62,15 +63,16 @@ def _fit(batches):
         grams += [np.frombuffer(g, np.int32) for g in batch["grams"].to_pylist()]
         labels += batch["label"].to_pylist()
     y = np.array(labels, float)
-    texts = np.ones((2, BUCKETS))
+    texts = np.ones((2, BUCKETS), np.float32)
     for features, label in zip(grams, labels):
         texts[label, features] += 1
     ratio = np.log(texts[1] / (1 + y.sum())) - np.log(texts[0] / (1 + len(y) - y.sum()))
     buckets = np.flatnonzero((texts.sum(0) - 2 >= LEAST_TEXTS) & (np.abs(ratio) > LEAST_RATIO))
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, np.int32)
     place[buckets] = np.arange(len(buckets))
-    grams = [place[g] for g in grams]
-    grams = [g[g >= 0] for g in grams]
+    for i, features in enumerate(grams):  # one by one, so that the rest of the n-grams is let go
+        features = place[features]
+        grams[i] = features[features >= 0]
     row, gram = np.repeat(np.arange(len(y)), [len(g) for g in grams]), np.concatenate([*grams, np.zeros(0, int)])
     ratio = ratio[buckets]
     weight, bias = np.zeros(len(buckets)), float(np.log((1 + y.sum()) / (1 + len(y) - y.sum())))
@@ -86,7 +88,7 @@ def _fit(batches):
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Broadcast:
-    """Learn from the ``toxic`` column of ``labels``, on at most ``sample`` texts in one task.
+    """Learn from the ``toxic`` column of ``labels``, on at most ``sample`` texts of either kind in one task.
 
     Held-out documents are never learnt from. Without labels of both kinds the
     model gives every text the same score, the share of toxic labels.
@@ -95,8 +97,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     rows = rows.mapInArrow(_training_features, "label_id long, label int, grams binary").dropDuplicates(["label_id"])
     model = (rows.repartition(1).sortWithinPartitions("label_id")
              .mapInArrow(_fit, "buckets array<int>, weights array<double>, bias double").toArrow().to_pylist()[0])
+    # the sample may hold more toxic texts than their share of all labels: the bias goes back to that share
+    shares = {r["label"]: 1 + r["count"] for r in training_labels(labels, "toxic").groupBy("label").count().collect()}
+    toxic, other = shares.get(1, 1), shares.get(0, 1)
+    bias = model["bias"] + np.log(toxic / other) - np.log(min(toxic, sample + 1) / min(other, sample + 1))
     return docs.sparkSession.sparkContext.broadcast(
-        (np.array(model["buckets"], np.int64), np.array(model["weights"], float), model["bias"]))
+        (np.array(model["buckets"], np.int64), np.array(model["weights"], float), float(bias)))
 
 
 def score_toxicity(docs: DataFrame, model: Broadcast, threshold: float = 0.3) -> DataFrame:
@@ -117,7 +123,7 @@ def score_toxicity(docs: DataFrame, model: Broadcast, threshold: float = 0.3) ->
 
 def _weight_table(model) -> tuple[np.ndarray, np.ndarray, float]:
     buckets, weights, bias = model
-    table = np.zeros(BUCKETS)
+    table = np.zeros(BUCKETS, np.float32)
     table[buckets] = weights
     return table != 0, table, bias
 

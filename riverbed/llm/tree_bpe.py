@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Runs that one worker keeps encoded before it starts anew (about 200 bytes each).
+#: Runs that one worker keeps encoded before it starts anew (about 200 bytes each), unless told otherwise.
 MEMORY = 800_000
 _LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
 _WORD = re.compile(f"[{_LETTERS}]+")
@@ -37,18 +37,18 @@ class TreeEncoder:
 
     ``path`` names a tokenizer file of the tokenizers library whose rules split
     at white space and drop it. ``piece_chars`` is the longest run that is
-    encoded in one go. Ids are returned as little-endian unsigned integers of
+    encoded in one go, ``memory`` the number of runs kept encoded. Ids are returned as little-endian unsigned integers of
     32 bits, one behind the other.
     """
 
-    def __init__(self, path: str, piece_chars: int = 256):
+    def __init__(self, path: str, piece_chars: int = 256, memory: int = MEMORY):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.piece_chars = piece_chars
+        self.piece_chars, self.memory = piece_chars, memory
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.surface = [self.tokenizer.decode([i], skip_special_tokens=False) for i in range(size)]
@@ -61,7 +61,7 @@ class TreeEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text; a null counts as an empty text."""
         known = self._known
-        if len(known) > MEMORY:
+        if len(known) > self.memory:
             known.clear()
         split = [self._runs(text or "") for text in texts]
         found = [list(map(known.get, runs)) for runs in split]
@@ -144,9 +144,9 @@ class TreeEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, piece_chars: int = 256) -> TreeEncoder:
+def encoder(path: str, piece_chars: int = 256, memory: int = MEMORY) -> TreeEncoder:
     """One encoder per worker process and file."""
-    return TreeEncoder(path, piece_chars)
+    return TreeEncoder(path, piece_chars, memory)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = 256) -> DataFrame:
@@ -178,6 +178,25 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
 
+def tokenize_documents(docs: DataFrame, tokenizer_path: str, memory: int = 100_000) -> DataFrame:
+    """``(doc_id, n_tokens, ids, text)`` for every row: the ids, and the text decoded from them.
+
+    One pass of one worker does both. ``memory`` is small, for jobs whose
+    workers hold other models too.
+    """
+    def run(batches):
+        tokens = encoder(tokenizer_path, memory=memory)
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                ids = tokens.encode(part["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                     pa.array(map(tokens.decode, ids), pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids binary, text string")
+
+
 def round_trip_digests(docs: DataFrame, tokenizer_path: str, piece_chars: int = 256) -> DataFrame:
     """Encode and decode every text and return ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``.
 
