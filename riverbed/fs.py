@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system that Spark would use for it."""
+    fs, Path = _fs(spark, path)
+    return fs.makeQualified(Path(path)).toString()
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, Path = _fs(spark, path)
     fs.mkdirs(Path(path))

@@ -81,29 +81,23 @@ def has_match_after(rows: DataFrame, key: str, time: str, refs: DataFrame, ref_k
     """Flag every row that has a ref with the same key in ``[time, time + within]``.
 
     The mirror image of :func:`latest_before`: refs are copied into their own
-    bucket and the previous one, and an ordered window finds the first ref
-    at or after each row.
+    bucket and the previous one. The window runs from the latest event back, so
+    the last ref seen is the first at or after each row, and every frame grows
+    from the one before it: a hot key costs time in proportion to its rows.
     """
     cols = rows.columns
     p = rows.select("*", F.col(key).alias("_k"), F.col(time).alias("_t"),
                     _bucket(F.col(time), within_micros).alias("_b"), F.lit(0).alias("_kind"))
     r = _ref_times(refs, ref_key, ref_time, within_micros, -1).withColumn("_kind", F.lit(1))
     events = p.unionByName(r, allowMissingColumns=True)
-    w = (Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
-         .rowsBetween(0, Window.unboundedFollowing))
-    next_ref = F.first(F.when(F.col("_kind") == 1, F.col("_t")), ignorenulls=True).over(w)
+    w = (Window.partitionBy("_k", "_b").orderBy(F.desc("_t"), F.desc("_kind"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    next_ref = F.last(F.when(F.col("_kind") == 1, F.col("_t")), ignorenulls=True).over(w)
     hit = F.coalesce(F.unix_micros("_ref") <= F.unix_micros("_t") + F.lit(within_micros), F.lit(False))
     return (events.withColumn("_ref", next_ref).where(F.col("_kind") == 0)
                   .select(*cols, hit.alias(out)))
 
 
-def cross_join(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
-    """Every pair of rows, for a right side known to be small.
-
-    The right side is counted first and broadcast; a right side over
-    ``max_right_rows`` is refused rather than multiplied into every row.
-    """
-    n = right.count()
-    if n > max_right_rows:
-        raise ValueError(f"cross join refused: right side has {n} rows (limit {max_right_rows})")
-    return left.crossJoin(F.broadcast(right))
+def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of rows; Spark picks the physical join from the sizes it knows."""
+    return left.crossJoin(right)

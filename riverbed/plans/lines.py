@@ -14,6 +14,7 @@ from riverbed.operators.tokens import tokenize, word_count
 from riverbed.plans.common import load, tokens_sql, ts_text_sql
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import read_emissions
+from riverbed import fs
 from riverbed.sinks.writers import read_row_files, row_file_writer
 from riverbed.streaming.replay import day_batch, hour_batch
 from riverbed.streaming.runs import ReplayRun
@@ -173,7 +174,7 @@ def format_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def for_each_row_file_writer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed row through a per-partition writer, one file per partition and epoch."""
     src = _lines(spark, data_dir)
-    out = scratch_dir(spark, "row-files")
+    out = fs.qualified(spark, scratch_dir(spark, "row-files"))
     run = ReplayRun(spark, src, day_batch("receivedTime"), lambda s: s, name="row-writer",
                     writer=row_file_writer(out))
     run.run()

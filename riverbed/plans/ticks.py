@@ -73,13 +73,9 @@ SELECT l.id, t."timestamp", l.code FROM rate_ticks t JOIN code_lookup l ON l.id
 
 
 def ticks_cross_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick paired with every lookup row (bounded tables only).
-
-    The lookup table is small and fixed; it is counted, checked and
-    broadcast, so the output grows only with the ticks.
-    """
+    """Every tick paired with every lookup row; the lookup table is fixed, so the output grows with the ticks."""
     lookup = _lookup(spark, data_dir).select(F.col("id").alias("lookup_id"), F.col("code").alias("lookup_code"))
-    return cross_join(_ticks(spark, data_dir), lookup, max_right_rows=10_000)
+    return cross_join(_ticks(spark, data_dir), lookup)
 
 
 TICKS_CROSS_LOOKUP_SQL = """

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructField, StructType, TimestampType, LongType
 def row_file_writer(out: str):
     """A ``foreach`` writer writing ``out/epoch=E/part-P.jsonl`` per partition and epoch.
 
+    ``out`` names its file system (see :func:`riverbed.fs.qualified`); without
+    one it is a local folder, which only a local session shares.
+
     Timestamps are written as microseconds since the epoch so that nothing
     is lost; nulls are kept.
     """
@@ -43,8 +46,7 @@ def row_file_writer(out: str):
             rec = {}
             for k, v in row.asDict().items():
                 if isinstance(v, dt.datetime):
-                    if v.tzinfo is None:
-                        v = v.replace(tzinfo=dt.timezone.utc)
+                    v = v.astimezone(dt.timezone.utc)  # Spark hands out the worker's local time
                     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
                     delta = v - epoch
                     v = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds

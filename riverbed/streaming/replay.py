@@ -25,6 +25,8 @@ from riverbed.streaming.query import session_settings
 from riverbed.session import scratch_dir
 
 BATCH_COL = "_arrival_batch"
+#: Rows whose batch is unknown, such as those without an arrival time, are released last.
+UNDATED = (1 << 62)
 
 
 def hour_batch(ts: str | Column) -> Column:
@@ -57,7 +59,7 @@ class Replay:
         found: set[int] = set()
         for name, (df, batch_by) in inputs.items():
             self.schemas[name] = df.schema
-            staged = df.withColumn(BATCH_COL, batch_by).where(F.col(BATCH_COL).isNotNull())
+            staged = df.withColumn(BATCH_COL, F.coalesce(batch_by.cast("long"), F.lit(UNDATED)))
             if shuffle:
                 # Any input order: range-partition on the batch number plus a row
                 # hash, so each batch is written by few tasks and a hot batch

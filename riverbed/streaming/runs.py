@@ -38,12 +38,13 @@ def state_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
-def partitions_for(spark: SparkSession, staged: str) -> int:
-    """State partitions sized to the data: about one per 256 MB of staged
-    input, at least one and at most the session's shuffle partitions."""
-    size = fs.size(spark, staged)
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-size // (256 << 20))))
+def partitions_for(spark: SparkSession) -> int:
+    """State partitions of a new stateful query: the session's shuffle partitions.
+
+    A checkpoint keeps the number of its first run, so it must suit the feed's
+    future size, not the input at hand.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class ReplayRun:
@@ -70,7 +71,7 @@ class ReplayRun:
         inputs = df if isinstance(df, dict) else {"input": (df, batch_by)}
         self.replay = Replay(spark, inputs, root=f"{self.root}/replay")
         if partitions is None:
-            self.partitions = partitions_for(spark, f"{self.root}/replay/staged")
+            self.partitions = partitions_for(spark)
         self.lean = lean
         self.transform = transform
         self.foreach_batch = foreach_batch

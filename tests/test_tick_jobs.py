@@ -40,9 +40,7 @@ def test_continuous_trigger_runs(spark, tmp_path):
     ticks.continuous_truncation(spark, 50, str(tmp_path / "ckpt"), 3.0, "continuous-test")
 
 
-def test_cross_join_refuses_large_right_side(spark):
+def test_cross_join_has_every_pair(spark):
     from riverbed.operators.joins import cross_join
 
-    left = spark.range(3)
-    with pytest.raises(ValueError):
-        cross_join(left, spark.range(20), max_right_rows=10)
+    assert cross_join(spark.range(3), spark.range(20).withColumnRenamed("id", "other")).distinct().count() == 60
