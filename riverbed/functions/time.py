@@ -12,6 +12,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def interval_micros(interval: str) -> int:
+    """Microseconds in an interval such as ``"2 minutes"``."""
+    n, unit = interval.split()
+    return int(n) * _UNIT_SECONDS[unit.rstrip("s") + "s"] * 1_000_000
+
+
 def from_epoch(c: str | Column, unit: str = "seconds") -> Column:
     """Epoch seconds or minutes to a timestamp, multiplied in 64 bits."""
     return F.timestamp_seconds(_col(c).cast("bigint") * F.lit(_UNIT_SECONDS[unit]))

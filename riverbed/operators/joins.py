@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.functions.time import interval_micros
+
 
 def enrich(stream: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
     """Stateless inner equi-join of a stream (or table) with a static table.
@@ -30,15 +32,23 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
     On streams the watermarks (``*_delay``) let Spark drop state that can no
     longer match; the time bounds must stay in the join condition for that.
+
+    Rows also meet by time bucket: a left row has the bucket of its own time, a
+    right row is copied into the two that its matches can lie in. A busy key is
+    so spread over many tasks, and every pair still meets exactly once.
     """
     if left_delay:
         left = left.withWatermark(left_time, left_delay)
     if right_delay:
         right = right.withWatermark(right_time, right_delay)
-    cond = ((F.col(left_key) == F.col(right_key))
+    names, micros = [*left.columns, *right.columns], interval_micros(within)
+    own = _bucket(F.col(right_time), micros)
+    left = left.withColumn("_left_bucket", _bucket(F.col(left_time), micros))
+    right = right.withColumn("_right_bucket", F.explode(F.array(own, own - 1)))
+    cond = ((F.col(left_key) == F.col(right_key)) & (F.col("_left_bucket") == F.col("_right_bucket"))
             & (F.col(right_time) >= F.col(left_time))
             & (F.col(right_time) <= F.col(left_time) + F.expr(f"INTERVAL {within}")))
-    return left.join(right, cond, "inner")
+    return left.join(right, cond, "inner").select(*names)
 
 
 def _bucket(ts: Column, micros: int) -> Column:

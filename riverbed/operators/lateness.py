@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.functions.time import interval_micros
+
 WM_BEFORE = "_wm_before_us"
 WM_FINAL = "_wm_final_us"
 
@@ -27,9 +29,7 @@ WM_FINAL = "_wm_final_us"
 def _micros(delay: str | int) -> int:
     if isinstance(delay, int):
         return delay
-    n, unit = delay.split()
-    scale = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
-    return int(n) * scale[unit.rstrip("s")]
+    return interval_micros(delay)
 
 
 def millis_floor(ts: Column) -> Column:
@@ -122,33 +122,3 @@ def backfill_counts(df: DataFrame, batch_col: str, time_col: str, delay: str | i
     if mode == "append":
         counted = counted.where(closed(F.col(end)))
     return counted.drop(WM_FINAL)
-
-
-def exact_batch_groups(df: DataFrame, batch_col: str, time_col: str, delay: str | int) -> DataFrame:
-    """Merge consecutive arrival batches wherever that cannot change any outcome.
-
-    A stream judges rows against the watermark left by earlier batches, so
-    feeding batches ``i..j`` as one micro-batch judges them all against the
-    watermark before ``i``. That changes nothing as long as no row of a later
-    batch in the group is late between the two: its late rows (if any) all
-    lie at or below the watermark before ``i``. The watermark after the
-    group and the final watermark stay the same. Returns ``(batch_col,
-    _replay_group)``, one row per batch, so a replay can release fewer, larger
-    micro-batches with identical results. The per-batch summary has one row
-    per arrival batch and is the only thing brought to the driver.
-    """
-    judged = judge(df.where(F.col(time_col).isNotNull()), batch_col, time_col, delay)
-    us = F.unix_micros(F.col(time_col))
-    summary = (judged.groupBy(batch_col)
-                     .agg(F.first(WM_BEFORE).alias("wb"),
-                          F.max(F.when(us <= F.col(WM_BEFORE), us)).alias("late_max"))
-                     .orderBy(batch_col).collect())
-    groups, group, base = [], -1, None
-    for row in summary:
-        if base is None or (row["late_max"] is not None and row["late_max"] > base):
-            group += 1
-            base = row["wb"]
-        groups.append((row[batch_col], group))
-    spark = df.sparkSession
-    schema = f"{batch_col} bigint, _replay_group bigint"
-    return spark.createDataFrame(groups, schema)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-
-def _millis(interval: str) -> int:
-    n, unit = interval.split()
-    return int(n) * {"second": 1000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
+from riverbed.functions.time import interval_micros
 
 
 def running_max_map(df: DataFrame, key: str = "deviceType", sub: str = "device",
@@ -21,12 +19,18 @@ def running_max_map(df: DataFrame, key: str = "deviceType", sub: str = "device",
     null values never enter. Every key with input in a micro-batch emits its
     whole map (empty if nothing qualified yet), in update mode. With
     ``idle``, a key that gets no input for that long in processing time
-    emits its map once more; its state is kept.
+    emits its map once more; its state is kept. The column ``idle`` tells such
+    rows from those that input caused.
 
-    Each call folds the key's rows with vectorized pandas, chunk by chunk,
-    so memory stays bounded by Spark's Arrow batch size.
+    Each Arrow batch is cut to one row per key and ``sub`` before the shuffle
+    by key, so a busy key sends few rows to its task.
     """
-    idle_ms = _millis(idle) if idle else None
+    idle_ms = interval_micros(idle) // 1000 if idle else None
+
+    def highest(batches):
+        for pdf in batches:
+            pdf[value] = pdf[value].where(pdf[value] > 0)
+            yield pdf.groupby([key, sub], dropna=False, as_index=False)[value].max()[[key, sub, value]]
 
     def fold(k, chunks, state):
         import pandas as pd
@@ -35,7 +39,7 @@ def running_max_map(df: DataFrame, key: str = "deviceType", sub: str = "device",
             (entries,) = state.get
             entries = dict(entries or {})
             state.update((entries,))  # updating clears the timer, so this fires once
-            yield pd.DataFrame({key: [k[0]], out: [entries]})
+            yield pd.DataFrame({key: [k[0]], out: [entries], "idle": [True]})
             return
         entries = dict(state.get[0] or {}) if state.exists else {}
         for pdf in chunks:
@@ -47,13 +51,14 @@ def running_max_map(df: DataFrame, key: str = "deviceType", sub: str = "device",
         state.update((entries,))
         if idle_ms is not None:
             state.setTimeoutDuration(idle_ms)
-        yield pd.DataFrame({key: [k[0]], out: [entries]})
+        yield pd.DataFrame({key: [k[0]], out: [entries], "idle": [False]})
 
     timeout = GroupStateTimeout.ProcessingTimeTimeout if idle else GroupStateTimeout.NoTimeout
     key_type = df.schema[key].dataType.simpleString()
-    return df.select(key, sub, value).groupBy(key).applyInPandasWithState(
+    rows = df.select(key, sub, F.col(value).cast("double").alias(value))
+    return rows.mapInPandas(highest, rows.schema).groupBy(key).applyInPandasWithState(
         fold,
-        outputStructType=f"{key} {key_type}, {out} map<string,double>",
+        outputStructType=f"{key} {key_type}, {out} map<string,double>, idle boolean",
         stateStructType=f"{out} map<string,double>",
         outputMode="update",
         timeoutConf=timeout)

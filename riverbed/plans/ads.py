@@ -3,7 +3,9 @@ click-through rates, frame lookups and stream deduplication."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions import hour_start
@@ -25,12 +27,14 @@ def _clicks(spark, data_dir):
     return load(spark, data_dir, "ad_clicks")
 
 
-def ad_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_click_interval_join(spark: SparkSession, data_dir: str,
+                           batch_of: Callable[[str], Column] = day_batch) -> DataFrame:
     """Impression and click pairs of one ad with the click within an hour after.
 
     Both tables are replayed as streams in step (one batch per day of each
     row's own event time), with 2- and 3-minute watermarks that bound the
-    join state; matched pairs are appended to a Parquet sink.
+    join state; matched pairs are appended to a Parquet sink. ``batch_of``
+    gives a time's batch: shorter batches hold less state, and cost more of them.
     """
     imp, clk = _impressions(spark, data_dir), _clicks(spark, data_dir)
 
@@ -39,8 +43,8 @@ def ad_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
                              "impressionTime", "clickTime", "1 hour",
                              left_delay="2 minutes", right_delay="3 minutes")
 
-    run = ReplayRun(spark, {"impressions": (imp, day_batch("impressionTime")),
-                            "clicks": (clk, day_batch("clickTime"))}, None, join,
+    run = ReplayRun(spark, {"impressions": (imp, batch_of("impressionTime")),
+                            "clicks": (clk, batch_of("clickTime"))}, None, join,
                     mode="append", name="interval-join")
     return run.run().result().select("impressionAdId", "impressionTime", "clickAdId", "clickTime")
 
@@ -104,7 +108,8 @@ SELECT impressionAdId, impressionTime,
 FROM ad_impressions"""
 
 
-def impression_stream_dedup(spark: SparkSession, data_dir: str, restart_every: int = 3) -> DataFrame:
+def impression_stream_dedup(spark: SparkSession, data_dir: str, restart_every: int = 3,
+                            batch_of: Callable[[str], Column] = day_batch) -> DataFrame:
     """Impressions read as a stream with repeated records dropped.
 
     Deduplication state is keyed by (time, ad) and evicted by a 2-minute
@@ -115,7 +120,7 @@ def impression_stream_dedup(spark: SparkSession, data_dir: str, restart_every: i
         return (stream.withWatermark("impressionTime", "2 minutes")
                       .dropDuplicates(["impressionTime", "impressionAdId"]))
 
-    run = ReplayRun(spark, _impressions(spark, data_dir), day_batch("impressionTime"), dedup,
+    run = ReplayRun(spark, _impressions(spark, data_dir), batch_of("impressionTime"), dedup,
                     mode="append", name="dedup")
     return run.run(restart_every=restart_every).result().select("impressionTime", "impressionAdId")
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions import decode_utf8, hour_start, ts_text
-from riverbed.operators import readings
+from riverbed.functions.time import interval_micros
+from riverbed.operators import readings, timelines
 from riverbed.operators.sql import sql_over
 from riverbed.operators.state import running_max_map
 from riverbed.plans.common import load, ts_text_sql
@@ -16,7 +17,7 @@ from riverbed.sinks.emissions import last_per_key, read_emissions
 from riverbed.sinks.fan_out import fan_out
 from riverbed.sinks.files import round_trip
 from riverbed.sinks.tables import merge_latest, read_latest
-from riverbed.streaming.replay import day_batch
+from riverbed.streaming.replay import day_batch, wait_past
 from riverbed.streaming.runs import ReplayRun
 
 
@@ -113,6 +114,52 @@ FROM f JOIN s ON f.deviceType IS NOT DISTINCT FROM s.deviceType AND f.hour_start
 WHERE abs(signal - mean_signal) > 3.0 * std_signal"""
 
 
+def device_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of over 24 hours without a reading, per device, to find sensors that went quiet."""
+    return timelines.silence_gaps(_readings(spark, data_dir))
+
+
+DEVICE_SILENCE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT device, "time" FROM device_readings),
+n AS (SELECT device, "time" AS gap_start, lead("time") OVER (PARTITION BY device ORDER BY "time") AS gap_end,
+             max("time") OVER () AS last_time FROM t)
+SELECT device, gap_start, gap_end,
+       (epoch_us(coalesce(gap_end, last_time)) - epoch_us(gap_start)) / 1000000.0 AS silence_seconds
+FROM n WHERE epoch_us(coalesce(gap_end, last_time)) - epoch_us(gap_start) > 86400000000"""
+
+
+def device_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device's signal rose above 10, how high it went and when it came back."""
+    return timelines.alert_episodes(_readings(spark, data_dir))
+
+
+DEVICE_ALERT_EPISODES_SQL = """
+WITH t AS (SELECT device, "time", max(signal) AS peak, max(signal) > 10 AS high FROM device_readings
+           WHERE signal IS NOT NULL AND NOT isnan(signal) GROUP BY 1, 2),
+r AS (SELECT *, lead("time") OVER (PARTITION BY device ORDER BY "time") AS following,
+             row_number() OVER (PARTITION BY device ORDER BY "time")
+             - row_number() OVER (PARTITION BY device, high ORDER BY "time") AS run FROM t)
+SELECT device, min("time") AS start_time, max("time") AS end_time,
+       CASE WHEN count(following) = count(*) THEN max(following) END AS cleared_time, max(peak) AS peak_signal
+FROM r WHERE high GROUP BY device, run"""
+
+
+def device_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A value for every hour per device, carried over hours without readings."""
+    return timelines.hourly_series(_readings(spark, data_dir))
+
+
+DEVICE_HOURLY_SERIES_SQL = """
+WITH r AS (SELECT device, epoch_us("time") // 3600000000 AS h, signal,
+                  row_number() OVER (PARTITION BY device, epoch_us("time") // 3600000000
+                                     ORDER BY "time" DESC, signal DESC) AS place
+           FROM device_readings WHERE isfinite(signal)),
+n AS (SELECT device, h, signal, coalesce(lead(h) OVER (PARTITION BY device ORDER BY h), h + 1) AS until
+      FROM r WHERE place = 1),
+f AS (SELECT *, unnest(range(h, until)) AS hour FROM n)
+SELECT device, make_timestamp(hour * 3600000000) AS hour_start, signal, hour <> h AS is_filled FROM f"""
+
+
 def device_type_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of finite signals per device type."""
     return readings.signal_quantiles(_readings(spark, data_dir))
@@ -172,9 +219,9 @@ FROM (SELECT deviceType, device,
 GROUP BY 1"""
 
 
-# The idle re-emission repeats a key's map unchanged, so the last map per type
-# is the same as without it.
-RUNNING_MAX_SIGNAL_IDLE_EMIT_SQL = RUNNING_MAX_SIGNAL_MAP_SQL
+# The idle re-emission repeats a type's map unchanged.
+RUNNING_MAX_SIGNAL_IDLE_EMIT_SQL = f"""
+SELECT deviceType, idle, mapDeviceSignal FROM ({RUNNING_MAX_SIGNAL_MAP_SQL}), (VALUES (false), (true)) f(idle)"""
 
 
 def running_max_signal_idle_emit(spark: SparkSession, data_dir: str,
@@ -182,14 +229,15 @@ def running_max_signal_idle_emit(spark: SparkSession, data_dir: str,
     """The running maximum map per device type as a custom stateful operator.
 
     State per type is its map; a key with input emits its whole map, and a
-    key idle for ``idle`` of processing time emits it once more. The result
-    is the map each type emitted last.
+    key idle for ``idle`` of processing time emits it once more. The query
+    runs on after the last reading until every type has been idle that long.
+    Returns per type the last map that input caused and the idle one.
     """
     run = ReplayRun(spark, _readings(spark, data_dir), day_batch("time"),
                     lambda s: running_max_map(s, idle=idle), mode="update", name="running-max-idle",
                     trigger="every:1 second", wait="offset", lean=False)
-    run.run()
-    return last_per_key(read_emissions(spark, run.out, run.schema), ["deviceType"])
+    run.run(finish=lambda query: wait_past(query, interval_micros(idle) / 1_000_000 + 1))
+    return last_per_key(read_emissions(spark, run.out, run.schema), ["deviceType", "idle"])
 
 
 def device_latest_reading_upsert(spark: SparkSession, data_dir: str, restart_every: int = 3) -> DataFrame:

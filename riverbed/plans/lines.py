@@ -151,7 +151,7 @@ def per_batch_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def format_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch code run on every micro-batch, rendering each row as text.
 
-    The callback gets each micro-batch with its id (one per day of arrival
+    The callback gets each micro-batch with its id (one per hour of arrival
     here), renders ``[eventTime,receivedTime,line]`` and writes the batch to
     its own folder, so a retried batch replaces its output.
     """
@@ -163,7 +163,7 @@ def format_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         return write
 
     src = _lines(spark, data_dir)
-    run = ReplayRun(spark, src, day_batch("receivedTime"), lambda s: s, name="format-rows",
+    run = ReplayRun(spark, src, hour_batch("receivedTime"), lambda s: s, name="format-rows",
                     foreach_batch=render)
     run.run()
     from pyspark.sql.types import StringType, StructField, StructType, TimestampType

@@ -74,10 +74,9 @@ def start(df: DataFrame, *, checkpoint: str, sink: str = "parquet", path: str |
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w = with_trigger(w, trigger)
-    with session_settings(df.sparkSession, SERIAL_LISTING):
-        if foreach_batch is not None:
-            return w.foreachBatch(foreach_batch).start()
-        if foreach is not None:
-            return w.foreach(foreach).start()
-        w = w.format(sink)
-        return w.start(path) if path else w.start()
+    if foreach_batch is not None:
+        return w.foreachBatch(foreach_batch).start()
+    if foreach is not None:
+        return w.foreach(foreach).start()
+    w = w.format(sink)
+    return w.start(path) if path else w.start()

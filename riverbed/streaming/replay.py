@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed import fs
-from riverbed.streaming.query import session_settings
+from riverbed.streaming.query import SERIAL_LISTING, session_settings
 from riverbed.session import scratch_dir
 
 BATCH_COL = "_arrival_batch"
@@ -45,8 +45,8 @@ class Replay:
     """Release tables to file-stream readers one arrival batch at a time.
 
     ``inputs`` maps a name to ``(table, batch_by)``, where ``batch_by`` is a
-    ``bigint`` column that orders batches; rows where it is null are never
-    released. Several tables share one batch sequence, so two streams can be
+    ``bigint`` column that orders batches; rows where it is null come with
+    the last batch. Several tables share one batch sequence, so two streams can be
     replayed in step. Use :meth:`stream` to build streaming DataFrames, start
     the queries, then call :meth:`run`.
     """
@@ -133,12 +133,14 @@ class Replay:
         if stop_after is not None:
             todo = min(todo, stop_after)
         settle = _processed if wait == "all" else _committed
-        for q in queries:
-            settle(q, self.released)
-        for _ in range(todo):
-            self.release_next()
+        # a file source reads this setting whenever it lists its folder, not only when a query starts
+        with session_settings(self.spark, SERIAL_LISTING):
             for q in queries:
                 settle(q, self.released)
+            for _ in range(todo):
+                self.release_next()
+                for q in queries:
+                    settle(q, self.released)
 
 
 @contextmanager
@@ -161,6 +163,27 @@ def _processed(q: StreamingQuery, released: int) -> None:
     q.processAllAvailable()
 
 
+def wait_past(q: StreamingQuery, seconds: float, poll: float = 0.5) -> None:
+    """Wait until ``q`` has finished a micro-batch that began over ``seconds`` after the last one with input.
+
+    By then every processing-time timeout of that length has fired.
+    """
+    import datetime as dt
+    import time
+
+    fed = None
+    while True:
+        if q.exception() is not None:
+            raise q.exception()
+        for p in q.recentProgress:
+            at = dt.datetime.fromisoformat(p.timestamp)
+            if p.numInputRows:
+                fed = at
+            elif fed and (at - fed).total_seconds() > seconds:
+                return
+        time.sleep(poll)
+
+
 def _committed(q: StreamingQuery, released: int, poll: float = 0.05) -> None:
     """Wait until a file-source query has committed its ``released``-th file batch."""
     import re

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from riverbed import fs
 from riverbed.session import scratch_dir
@@ -107,8 +108,12 @@ class ReplayRun:
             self.query.stop()
             self.query = None
 
-    def run(self, restart_every: int | None = None) -> "ReplayRun":
-        """Replay every batch; optionally stop and restart every few batches."""
+    def run(self, restart_every: int | None = None,
+            finish: Callable[[StreamingQuery], None] | None = None) -> "ReplayRun":
+        """Replay every batch; optionally stop and restart every few batches.
+
+        ``finish`` is called with the running query after the last batch.
+        """
         try:
             while True:
                 if self.query is None:
@@ -118,6 +123,8 @@ class ReplayRun:
                     if self.lean:
                         self.replay.close()
                         self.query.processAllAvailable()
+                    if finish:
+                        finish(self.query)
                     self.stop()
                     self.replay.discard()
                     break

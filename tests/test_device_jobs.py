@@ -20,6 +20,9 @@ CASES = [
     (devices.device_hourly_signal_stats, devices.DEVICE_HOURLY_SIGNAL_STATS_SQL),
     (devices.device_signal_outliers, devices.DEVICE_SIGNAL_OUTLIERS_SQL),
     (devices.device_type_message_hourly_counts, devices.DEVICE_TYPE_MESSAGE_HOURLY_COUNTS_SQL),
+    (devices.device_silence_gaps, devices.DEVICE_SILENCE_GAPS_SQL),
+    (devices.device_alert_episodes, devices.DEVICE_ALERT_EPISODES_SQL),
+    (devices.device_hourly_series, devices.DEVICE_HOURLY_SERIES_SQL),
     (devices.running_max_signal_map, devices.RUNNING_MAX_SIGNAL_MAP_SQL),
     (devices.device_latest_reading_upsert, devices.DEVICE_LATEST_READING_UPSERT_SQL),
     (devices.device_type_fan_out, devices.DEVICE_TYPE_FAN_OUT_SQL),
@@ -55,8 +58,7 @@ def test_quantiles_within_rank_error(spark, data_root, folder):
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
-def test_running_max_idle_emit_matches_map(spark, data_root):
+def test_every_type_is_emitted_again_when_idle(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    a = spark_rows(devices.running_max_signal_idle_emit(spark, data_dir))
-    b = spark_rows(devices.running_max_signal_map(spark, data_dir))
-    assert a == b
+    got = devices.running_max_signal_idle_emit(spark, data_dir, idle="4 seconds")
+    assert spark_rows(got) == duck_rows(data_dir, devices.RUNNING_MAX_SIGNAL_IDLE_EMIT_SQL, got.columns)
