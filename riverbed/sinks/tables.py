@@ -1,32 +1,41 @@
-"""Merging micro-batches into keyed tables kept as versioned Parquet folders.
+"""Merging micro-batches into keyed tables kept as Parquet folders.
 
-The target is a folder with one sub-folder per version, ``v=<batch id>``.
-Merging batch N reads the newest version below N, combines it with the
-batch and writes version N in overwrite mode, so a retried batch rewrites
-the same version from the same inputs and changes nothing. Readers take the
-newest version. This gives upsert semantics without a table-format library.
+A table is cut into parts by a hash of its key. Merging batch N rewrites only
+the parts that hold one of the batch's keys, into ``v=N/part=P``, and then
+writes where each part now lies, into ``layout/v=N``. Readers follow the newest
+layout, so they never see half a merge. A retried batch starts from the layout
+before it and rewrites its own folders, which changes nothing. This gives
+upsert semantics without a table-format library.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed import fs
 
-VERSION = "v="
+VERSION, PART = "v=", "part"
 
 
 def versions(spark: SparkSession, target: str) -> list[int]:
-    return fs.numbered(spark, target, VERSION)
+    """Batches that changed the table, oldest first."""
+    return fs.numbered(spark, f"{target}/layout", VERSION)
+
+
+def _folders(spark: SparkSession, target: str, version: int) -> dict[int, str]:
+    """The folder of every part as of a version: at most as many rows as there are parts."""
+    rows = spark.read.schema(f"{PART} int, version bigint").parquet(f"{target}/layout/{VERSION}{version}").collect()
+    return {r[PART]: f"{target}/{VERSION}{r['version']}/{PART}={r[PART]}" for r in rows}
 
 
 def read_latest(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The newest version of a merged table (empty if nothing was merged yet)."""
+    """The merged table as the newest batch left it (empty if nothing was merged yet)."""
     vs = versions(spark, target)
     if not vs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/{VERSION}{vs[-1]}")
+    return spark.read.schema(schema).parquet(*_folders(spark, target, vs[-1]).values())
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
@@ -37,15 +46,29 @@ def latest_per_key(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
 
 
 def merge_latest(spark: SparkSession, target: str, batch: DataFrame, batch_id: int,
-                 keys: list[str], order: Column) -> None:
+                 keys: list[str], order: Column, parts: int = 16) -> None:
     """Upsert ``batch`` into ``target``: per key, keep the row greatest in ``order``.
 
     ``order`` is evaluated on the rows of both, so it must only use the
-    table's own columns.
+    table's own columns. ``parts`` must stay the same for the life of a table;
+    raise it so that a part stays a few files in size.
     """
-    previous = [v for v in versions(spark, target) if v < batch_id]
-    rows = batch.select(*batch.columns)
-    if previous:
-        old = spark.read.schema(batch.schema).parquet(f"{target}/{VERSION}{previous[-1]}")
-        rows = rows.unionByName(old)
-    latest_per_key(rows, keys, order).write.mode("overwrite").parquet(f"{target}/{VERSION}{batch_id}")
+    earlier = [v for v in versions(spark, target) if v < batch_id]
+    folders = _folders(spark, target, earlier[-1]) if earlier else {}
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    new = latest_per_key(batch, keys, order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in new.select(part).distinct().collect()]
+        if not touched:
+            return
+        rows, old = new, [folders[p] for p in touched if p in folders]
+        if old:
+            rows = latest_per_key(new.unionByName(spark.read.schema(new.schema).parquet(*old)), keys, order)
+        (rows.withColumn(PART, part).repartition(PART)
+             .write.mode("overwrite").partitionBy(PART).parquet(f"{target}/{VERSION}{batch_id}"))
+    finally:
+        new.unpersist()
+    kept = {p: int(path.rsplit("/", 2)[1].removeprefix(VERSION)) for p, path in folders.items()}
+    layout = sorted((kept | dict.fromkeys(touched, batch_id)).items())
+    (spark.createDataFrame(layout, f"{PART} int, version bigint").coalesce(1)
+          .write.mode("overwrite").parquet(f"{target}/layout/{VERSION}{batch_id}"))
