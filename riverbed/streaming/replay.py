@@ -175,12 +175,13 @@ def wait_past(q: StreamingQuery, seconds: float, poll: float = 0.5) -> None:
     while True:
         if q.exception() is not None:
             raise q.exception()
+        began = None
         for p in q.recentProgress:
-            at = dt.datetime.fromisoformat(p.timestamp)
+            began = dt.datetime.fromisoformat(p.timestamp)
             if p.numInputRows:
-                fed = at
-            elif fed and (at - fed).total_seconds() > seconds:
-                return
+                fed = began
+        if fed and (began - fed).total_seconds() > seconds:
+            return
         time.sleep(poll)
 
 
