@@ -7,6 +7,17 @@ import os
 import corpus_pipeline
 
 
+def test_copies_with_four_fifths_in_common_go(spark):
+    """Made-up words; of the 5-word shingles of a pair, 100 of 122 (0.82) or 100 of 130 (0.77) are shared."""
+    rows = []
+    for i in range(20):
+        words = [f"w{i}x{k}" for k in range(134)]
+        rows += [(10 * i, " ".join(words[:104])), (10 * i + 1, " ".join(words[:126 if i % 2 else 134]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == {10 * i for i in range(20)} | {10 * i + 1 for i in range(0, 20, 2)}
+
+
 def test_stages(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
