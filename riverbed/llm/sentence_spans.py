@@ -1,9 +1,11 @@
 """Removal of passages that occur more than once in a corpus, by sliding spans of sentences.
 
 A sentence ends at a full stop, question or exclamation mark, or line break.
-Long sentences also end behind words that a hash picks: about one in eight, the
-same ones wherever the words stand, so that a passage pasted into the middle of
-another sentence still has whole sentences of its own. From every sentence a
+Long sentences also end behind words that a hash picks: of any eight words in a
+row without an end, the one with the smallest hash. No sentence is longer than
+eight words then, and the ends inside a passage are the same wherever it stands,
+but for its first and last few words. So a passage of over 50 words has a whole
+span of its own, also in the middle of another sentence. From every sentence a
 span runs over several consecutive ones. Spans are hashed and matched over all
 documents; the first document with a span keeps it, and sentences covered by
 any later occurrence are removed.
@@ -22,9 +24,22 @@ from riverbed.llm.staging import staged
 
 _END = np.zeros(256, bool)
 _END[[ord(c) for c in ".!?\n"]] = True
+#: Each step doubles the words in a row of which one ends a sentence.
+_STEPS = (1, 2, 4)
 _SPAN = "doc_id long, text_key long, hash long, more long, start int, stop int"
 
 
+def _end_long_sentences(begins: np.ndarray, hashes: np.ndarray) -> None:
+    """Mark the word behind the smallest hash (the last of equals) of every run of words in which no sentence ends."""
+    least = np.arange(len(hashes))
+    for step in _STEPS:
+        here, later = least[:-step], least[step:]
+        least = np.where(hashes[later] <= hashes[here], later, here)
+    ends = np.concatenate([[0], np.cumsum(begins[1:])])
+    size = 2 * _STEPS[-1]
+    begins[least[ends[size:] == ends[:-size]] + 1] = True
+
+
 def _spans(data: np.ndarray, offsets: np.ndarray, sentences: int, words: int):
     """Row, two hashes, and first and last byte (exclusive) of every span of a run of texts."""
     starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)
@@ -32,8 +47,9 @@ def _spans(data: np.ndarray, offsets: np.ndarray, sentences: int, words: int):
     n = len(hashes)
     marks = np.concatenate([[0], np.cumsum(_END[data])])
     begins = np.zeros(n + 1, bool)
-    begins[1:n] = (marks[starts[1:]] > marks[ends[:-1]]) | (hashes[:-1] & np.uint64(7) == 0)
+    begins[1:n] = marks[starts[1:]] > marks[ends[:-1]]
     begins[first] = True
+    _end_long_sentences(begins, hashes)
     at = np.flatnonzero(begins)  # first word of each sentence, and the end
     row = np.searchsorted(first, at[:-1], "right") - 1
     i = np.arange(len(at) - 1)

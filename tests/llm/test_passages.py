@@ -38,6 +38,19 @@ def test_pasted_passages_are_removed_once(spark):
     assert remove_repeated_sentences(docs.limit(0)).collect() == []
 
 
+def test_passages_in_unpunctuated_text_are_found(spark):
+    rng = random.Random(3)
+    plain = lambda n: [w.rstrip(".") for w in prose(rng, n)]
+    rows = []
+    for i in range(0, 2000, 2):
+        passage = plain(51)
+        for k in (i, i + 1):
+            host, at = plain(60), rng.randrange(61)
+            rows.append((k, " ".join(host[:at] + passage + host[at:])))
+    got = remove_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == set(range(1, 2000, 2))
+
+
 def test_copies_leave_one_whole_text(spark):
     text = " ".join(prose(random.Random(1), 120))
     docs = spark.createDataFrame([(3, text), (1, text), (2, text + " more")], "doc_id long, text string")
