@@ -80,6 +80,21 @@ def _emails(text: str):
         at = _DOMAIN.search(text, done)
 
 
+def _ibans(text: str):
+    """Accounts by their longest end that the check digits confirm: a word or number behind one may look like a part of it."""
+    m = _IBAN.search(text)
+    while m:
+        done, end = m.start() + 1, m.end()
+        while end > m.start():
+            account = text[m.start():end].replace(" ", "")
+            if 15 <= len(account) <= 34 and mod_97(account):
+                yield m.start(), end
+                done = end
+                break
+            end = text.rfind(" ", m.start(), end)
+        m = _IBAN.search(text, done)
+
+
 def _proposed(text: str):
     """Confirmed matches by kind, each kind from left to right."""
     if "@" in text:
@@ -97,10 +112,7 @@ def _proposed(text: str):
         for m in _PHONE.finditer(text):
             if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod_97(account):
-            yield "iban", *m.span()
+    yield from (("iban", *m) for m in _ibans(text))
     for m in _SSN.finditer(text):
         yield "ssn", *m.span()
 

@@ -38,6 +38,17 @@ def test_checksums_and_context():
     assert mask(text, find_spans(text)) == "é <email>, <ip>!"
 
 
+def test_accounts_end_where_their_check_digits_say():
+    for account in ("ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "AT61 1904 3002 3457 3201",
+                    "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"):
+        for before in ("", "to ", "REF AB13 ", "AB13 3456 7890 1234 "):
+            for after in ("", " EUR", " 250 EUR", " PAID 2024 NOW", ", EUR", " BE68 5390 0754 7034"):
+                text = before + account + after
+                found = [text[s.start:s.end] for s in find_spans(text) if s.kind == "iban"]
+                assert found == [account, *[after.strip()] * after.startswith(" BE")], text
+    assert find_spans("ES92 2100 0418 4502 0005 1332 EUR") == []
+
+
 def test_tables(spark):
     rows = [(1, "a@b.cd " * 3000, 5, "x"), (2, None, None, "x"), (None, "", 0, None), (1, "a@b.cd", 6, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")
