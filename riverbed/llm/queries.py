@@ -12,10 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.llm.heap_means import cluster_vectors
 from riverbed.llm.lsh_forest import near_duplicates
+from riverbed.llm.merkle import fold, merkle_manifest, row_digest
 from riverbed.llm.personal_data import personal_data_summary
 from riverbed.llm.posting_lists import nearest_neighbours
 from riverbed.llm.quality import score_quality, train_quality
+from riverbed.llm.repeated_lines import without_repeated_lines
 from riverbed.llm.sentence_spans import remove_repeated_sentences
 from riverbed.llm.string_tiling import leaked_items
 from riverbed.llm.token_counts import count_tokens
@@ -82,3 +85,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a classifier fitted on the labelled ones."""
     docs = table(spark, data_dir, "documents")
     return score_quality(docs, train_quality(docs, table(spark, data_dir, "labels")))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the Merkle tree of all documents, and an audit in which one in seven was altered.
+
+    The altered copies count one character more; their leaves no longer fold to the root.
+    """
+    docs = table(spark, data_dir, "documents")
+    digest = lambda n_chars: row_digest("doc_id", "source", "lang", n_chars, "text")
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+                         F.when(altered, digest(F.col("n_chars") + 1)).alias("altered"))
+    manifest = merkle_manifest(leaves)
+    siblings = F.transform("proof", lambda level: F.concat(level["left"], level["right"]))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        fold(F.coalesce("altered", "leaf"), "proof").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that ten or more documents share: lines before, lines dropped, digest of the rest."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 40, its distance to the centroid, and the clusters' spread."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"))
