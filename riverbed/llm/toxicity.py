@@ -23,26 +23,39 @@ LENGTHS, BUCKETS = (5, 6, 7, 8), 1 << 22
 SAMPLE = 2000
 #: N-grams in fewer training texts, or with a log ratio nearer to 0, are left out.
 LEAST_TEXTS, LEAST_RATIO = 4, 2.0
+#: Bytes of text whose n-grams a task holds at a time; they take about a thousand times as much memory.
+BLOCK = 1 << 18
+
+
+def _buckets(data: np.ndarray, owner: np.ndarray, known: np.ndarray | None) -> np.ndarray:
+    """Row and bucket of every n-gram of ``data`` in one number, each once; ``owner`` is the row that a byte belongs to."""
+    # anything between words counts as one kind of character, so that n-grams tell where a word begins
+    data = mix(np.where(ALPHANUMERIC[data], data, 32).astype(np.uint64))
+    found, value = [], np.zeros(len(data), np.uint64)
+    for n in range(1, min(max(LENGTHS), len(data)) + 1):
+        value = value[:len(data) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + data[n - 1:]
+        if n in LENGTHS:
+            bucket = (mix(value.copy()) % np.uint64(BUCKETS)).astype(np.int64)
+            own = owner[:len(bucket)] == owner[n - 1:]
+            if known is not None:
+                own &= known[bucket]
+            found.append(owner[:len(bucket)][own] * BUCKETS + bucket[own])
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
 def _ngrams(column: pa.Array, known: np.ndarray | None = None):
-    """First row, number of rows, and row and bucket of every distinct n-gram of a run of texts."""
-    for at, data, offsets in text_blocks(pc.utf8_lower(column)):
-        # anything between words counts as one kind of character, so that n-grams tell where a word begins
-        data, rows = mix(np.where(ALPHANUMERIC[data], data, 32).astype(np.uint64)), len(offsets) - 1
-        owner = np.repeat(np.arange(rows), np.diff(offsets))
-        found, value = [], np.zeros(len(data), np.uint64)
-        for n in range(1, max(LENGTHS) + 1):
-            if len(data) < n:
-                break
-            value = value[:len(data) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + data[n - 1:]
-            if n in LENGTHS:
-                bucket = (mix(value.copy()) % np.uint64(BUCKETS)).astype(np.int64)
-                own = owner[:len(bucket)] == owner[n - 1:]
-                if known is not None:
-                    own &= known[bucket]
-                found.append(owner[:len(bucket)][own] * BUCKETS + bucket[own])
-        keys = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    """First row, number of rows, and row and bucket of every distinct n-gram of a run of texts.
+
+    Texts are taken ``BLOCK`` bytes at a time. A longer one is cut into pieces
+    that overlap by all but one byte of the longest n-gram, so none is lost.
+    """
+    for at, data, offsets in text_blocks(pc.utf8_lower(column), BLOCK):
+        rows = len(offsets) - 1
+        owner = np.repeat(np.arange(rows), np.diff(offsets)) if rows > 1 else np.broadcast_to(np.int64(0), len(data))
+        pieces = [slice(start, start + BLOCK + max(LENGTHS) - 1) for start in range(0, max(len(data), 1), BLOCK)]
+        keys = _buckets(data[pieces[0]], owner[pieces[0]], known)
+        for piece in pieces[1:]:
+            keys = np.union1d(keys, _buckets(data[piece], owner[piece], known))
         yield at, rows, keys // BUCKETS, keys % BUCKETS
 
 
