@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.hashing import ALPHANUMERIC, mix, text_blocks
 from riverbed.llm.labels import held_out, training_labels, training_texts
+from riverbed.llm.staging import staged
 
 #: Lengths of n-grams in UTF-8 bytes, and buckets that they are hashed to.
 LENGTHS, BUCKETS = (5, 6, 7, 8), 1 << 22
@@ -25,6 +26,8 @@ SAMPLE = 2000
 LEAST_TEXTS, LEAST_RATIO = 4, 2.0
 #: Bytes of text whose n-grams a task holds at a time; they take about a thousand times as much memory.
 BLOCK = 1 << 18
+#: Parts that buckets are counted in.
+SLICES = 64
 
 
 def _buckets(data: np.ndarray, owner: np.ndarray, known: np.ndarray | None) -> np.ndarray:
@@ -59,45 +62,69 @@ def _ngrams(column: pa.Array, known: np.ndarray | None = None):
         yield at, rows, keys // BUCKETS, keys % BUCKETS
 
 
-def _training_features(batches):
+def _gram_counts(batches):
+    """In how many of a task's texts each n-gram occurs, by label, in slices of buckets."""
+    counts, labels = np.zeros((2, BUCKETS), np.int32), np.zeros(2, np.int64)
     for batch in batches:
         for at, rows, row, bucket in _ngrams(batch["text"]):
-            cut = np.searchsorted(row, np.arange(rows + 1))
-            part = batch.slice(at, rows)
-            grams = [bucket[a:b].astype(np.int32).tobytes() for a, b in zip(cut, cut[1:])]
-            yield pa.RecordBatch.from_arrays([part["label_id"], part["label"], pa.array(grams, pa.binary())],
-                                             names=["label_id", "label", "grams"])
+            label = batch["label"].slice(at, rows).to_numpy()
+            labels += np.bincount(label, minlength=2)
+            for kind in (0, 1):
+                counts[kind] += np.bincount(bucket[label[row] == kind], minlength=BUCKETS).astype(np.int32)
+    for part, cut in enumerate(np.split(counts, SLICES, 1) if labels.any() else []):
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "texts": [labels.tolist()], "counts": [cut.tobytes()]})
 
 
-def _fit(batches):
-    """One row: the chosen buckets, their weights and the bias."""
-    grams, labels = [], []
+def _telling(batches):
+    """The n-grams to learn from and the log ratio of their frequencies in toxic and other texts."""
+    found: dict[int, list] = {}
     for batch in batches:
-        grams += [np.frombuffer(g, np.int32) for g in batch["grams"].to_pylist()]
-        labels += batch["label"].to_pylist()
-    y = np.array(labels, float)
-    texts = np.ones((2, BUCKETS), np.float32)
-    for features, label in zip(grams, labels):
-        texts[label, features] += 1
-    ratio = np.log(texts[1] / (1 + y.sum())) - np.log(texts[0] / (1 + len(y) - y.sum()))
-    buckets = np.flatnonzero((texts.sum(0) - 2 >= LEAST_TEXTS) & (np.abs(ratio) > LEAST_RATIO))
-    place = np.full(BUCKETS, -1, np.int32)
-    place[buckets] = np.arange(len(buckets))
-    for i, features in enumerate(grams):  # one by one, so that the rest of the n-grams is let go
-        features = place[features]
-        grams[i] = features[features >= 0]
-    row, gram = np.repeat(np.arange(len(y)), [len(g) for g in grams]), np.concatenate([*grams, np.zeros(0, int)])
-    ratio = ratio[buckets]
-    weight, bias = np.zeros(len(buckets)), float(np.log((1 + y.sum()) / (1 + len(y) - y.sum())))
-    step, size = np.zeros(len(buckets)), np.zeros(len(buckets))
-    for _ in range(150 if 0 < y.sum() < len(y) else 0):
-        error = 1 / (1 + np.exp(-np.clip(np.bincount(row, (weight * ratio)[gram], len(y)) + bias, -30, 30))) - y
-        slope = np.bincount(gram, error[row], len(buckets)) * ratio / len(y) + 1e-4 * weight
-        step, size = 0.9 * step + 0.1 * slope, 0.99 * size + 0.01 * slope ** 2
-        weight -= 0.02 * step / (np.sqrt(size) + 1e-8)
-        bias -= 0.5 * error.mean()
-    yield pa.RecordBatch.from_arrays([pa.array([buckets], pa.list_(pa.int32())), pa.array([weight * ratio], pa.list_(pa.float64())),
-                                      pa.array([bias], pa.float64())], names=["buckets", "weights", "bias"])
+        for row in batch.to_pylist():
+            held = found.setdefault(row["part"], [np.zeros(2), np.zeros((2, BUCKETS // SLICES))])
+            held[0] += row["texts"]
+            held[1] += np.frombuffer(row["counts"], np.int32).reshape(2, -1)
+    for part, (texts, counts) in found.items():
+        ratio = np.log((1 + counts[1]) / (1 + texts[1])) - np.log((1 + counts[0]) / (1 + texts[0]))
+        buckets = np.flatnonzero((counts.sum(0) >= LEAST_TEXTS) & (np.abs(ratio) > LEAST_RATIO))
+        yield pa.RecordBatch.from_arrays([pa.array(buckets + part * (BUCKETS // SLICES)), pa.array(ratio[buckets])], names=["bucket", "ratio"])
+
+
+def _training_features(telling: Broadcast):
+    """Each text's telling n-grams, as their places in the sorted list of all."""
+    def run(batches):
+        buckets, _ = telling.value
+        known = np.zeros(BUCKETS, bool)
+        known[buckets] = True
+        for batch in batches:
+            for at, rows, row, bucket in _ngrams(batch["text"], known):
+                cut = np.searchsorted(row, np.arange(rows + 1))
+                part, place = batch.slice(at, rows), np.searchsorted(buckets, bucket).astype(np.int32)
+                grams = [place[a:b].tobytes() for a, b in zip(cut, cut[1:])]
+                yield pa.RecordBatch.from_arrays([part["label_id"], part["label"], pa.array(grams, pa.binary())],
+                                                 names=["label_id", "label", "grams"])
+    return run
+
+
+def _fit(telling: Broadcast):
+    """One row: the weights of the telling n-grams and the bias."""
+    def run(batches):
+        grams, labels = [], []
+        for batch in batches:
+            grams += [np.frombuffer(g, np.int32) for g in batch["grams"].to_pylist()]
+            labels += batch["label"].to_pylist()
+        y, ratio = np.array(labels, float), telling.value[1]
+        row, gram = np.repeat(np.arange(len(y)), [len(g) for g in grams]), np.concatenate([*grams, np.zeros(0, int)])
+        weight, bias = np.zeros(len(ratio)), float(np.log((1 + y.sum()) / (1 + len(y) - y.sum())))
+        step, size = np.zeros(len(ratio)), np.zeros(len(ratio))
+        for _ in range(150 if 0 < y.sum() < len(y) else 0):
+            error = 1 / (1 + np.exp(-np.clip(np.bincount(row, (weight * ratio)[gram], len(y)) + bias, -30, 30))) - y
+            slope = np.bincount(gram, error[row], len(ratio)) * ratio / len(y) + 1e-4 * weight
+            step, size = 0.9 * step + 0.1 * slope, 0.99 * size + 0.01 * slope ** 2
+            weight -= 0.02 * step / (np.sqrt(size) + 1e-8)
+            bias -= 0.5 * error.mean()
+        yield pa.RecordBatch.from_arrays([pa.array([weight * ratio], pa.list_(pa.float64())), pa.array([bias], pa.float64())],
+                                         names=["weights", "bias"])
+    return run
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Broadcast:
@@ -106,16 +133,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     Held-out documents are never learnt from. Without labels of both kinds the
     model gives every text the same score, the share of toxic labels.
     """
-    rows = training_texts(docs, labels, "toxic", sample)
-    rows = rows.mapInArrow(_training_features, "label_id long, label int, grams binary").dropDuplicates(["label_id"])
-    model = (rows.repartition(1).sortWithinPartitions("label_id")
-             .mapInArrow(_fit, "buckets array<int>, weights array<double>, bias double").toArrow().to_pylist()[0])
+    texts = staged(training_texts(docs, labels, "toxic", sample).dropDuplicates(["label_id"]), "toxicity-sample")
+    counts = texts.mapInArrow(_gram_counts, "part int, texts array<long>, counts binary").repartition("part")
+    found = counts.mapInArrow(_telling, "bucket long, ratio double").orderBy("bucket").toArrow()
+    context = docs.sparkSession.sparkContext
+    telling = context.broadcast((found["bucket"].to_numpy(), found["ratio"].to_numpy()))
+    rows = texts.mapInArrow(_training_features(telling), "label_id long, label int, grams binary")
+    fitted = (rows.repartition(1).sortWithinPartitions("label_id")
+              .mapInArrow(_fit(telling), "weights array<double>, bias double").toArrow().to_pylist())
+    model = fitted[0] if fitted else {"weights": [], "bias": 0.0}  # Spark starts no task without a labelled text
     # the sample may hold more toxic texts than their share of all labels: the bias goes back to that share
     shares = {r["label"]: 1 + r["count"] for r in training_labels(labels, "toxic").groupBy("label").count().collect()}
     toxic, other = shares.get(1, 1), shares.get(0, 1)
     bias = model["bias"] + np.log(toxic / other) - np.log(min(toxic, sample + 1) / min(other, sample + 1))
-    return docs.sparkSession.sparkContext.broadcast(
-        (np.array(model["buckets"], np.int64), np.array(model["weights"], float), float(bias)))
+    return context.broadcast((telling.value[0], np.array(model["weights"], float), float(bias)))
 
 
 def score_toxicity(docs: DataFrame, model: Broadcast, threshold: float = 0.3) -> DataFrame:
