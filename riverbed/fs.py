@@ -58,3 +58,36 @@ def size(spark: SparkSession, path: str) -> int:
     fs, Path = _fs(spark, path)
     p = Path(path)
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of every file below ``path``, by its path from there as a URI has it (special characters encoded)."""
+    fs, Path = _fs(spark, path)
+    root = Path(path)
+    if not fs.exists(root):
+        return {}
+    start = len(fs.makeQualified(root).toUri().getRawPath().rstrip("/")) + 1
+    found, files = {}, fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        found[status.getPath().toUri().getRawPath()[start:]] = status.getLen()
+    return found
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file; it must not exist yet."""
+    fs, Path = _fs(spark, path)
+    out = fs.create(Path(path), False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, Path = _fs(spark, path)
+    stream = fs.open(Path(path))
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

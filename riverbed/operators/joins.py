@@ -27,9 +27,13 @@ def enrich(stream: DataFrame, table: DataFrame, on: str | list[str]) -> DataFram
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_time: str, right_time: str, within: str,
-                  left_delay: str | None = None, right_delay: str | None = None) -> DataFrame:
+                  left_delay: str | None = None, right_delay: str | None = None, how: str = "inner") -> DataFrame:
     """Every pair with equal keys and ``left_time <= right_time <= left_time + within``.
 
+    With ``how="left_outer"`` a left row without a match comes out too, its right
+    columns null: on streams once the watermarks have passed the last time
+    at which a match could still arrive.
+
     On streams the watermarks (``*_delay``) let Spark drop state that can no
     longer match; the time bounds must stay in the join condition for that.
 
@@ -48,7 +52,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     cond = ((F.col(left_key) == F.col(right_key)) & (F.col("_left_bucket") == F.col("_right_bucket"))
             & (F.col(right_time) >= F.col(left_time))
             & (F.col(right_time) <= F.col(left_time) + F.expr(f"INTERVAL {within}")))
-    return left.join(right, cond, "inner").select(*names)
+    return left.join(right, cond, how).select(*names)
 
 
 def _bucket(ts: Column, micros: int) -> Column:

@@ -56,6 +56,35 @@ FROM ad_impressions JOIN ad_clicks
  AND clickTime <= impressionTime + INTERVAL 1 HOUR"""
 
 
+def impressions_without_click(spark: SparkSession, data_dir: str, restart_every: int = 3,
+                              batch_of: Callable[[str], Column] = day_batch) -> DataFrame:
+    """Impressions that no click followed within the hour, each as soon as that is certain.
+
+    An outer join of both streams, with watermarks of 2 and 3 minutes: an
+    impression leaves the join's state when no click of its hour can arrive any
+    more. The newest impressions are still open and absent. The query stops
+    and resumes from its checkpoint along the way. ``batch_of`` as in
+    :func:`ad_click_interval_join`.
+    """
+    def unclicked(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+        joined = interval_join(impressions, clicks, "impressionAdId", "clickAdId", "impressionTime", "clickTime", "1 hour",
+                               left_delay="2 minutes", right_delay="3 minutes", how="left_outer")
+        return joined.where(F.col("clickTime").isNull()).select("impressionAdId", "impressionTime")
+
+    run = ReplayRun(spark, {"impressions": (_impressions(spark, data_dir), batch_of("impressionTime")),
+                            "clicks": (_clicks(spark, data_dir), batch_of("clickTime"))}, None, unclicked, name="unclicked")
+    return run.run(restart_every=restart_every).result()
+
+
+IMPRESSIONS_WITHOUT_CLICK_SQL = """
+SELECT impressionAdId, impressionTime FROM ad_impressions i
+WHERE NOT EXISTS (SELECT 1 FROM ad_clicks c WHERE c.clickAdId = i.impressionAdId AND c.clickTime >= i.impressionTime
+                  AND c.clickTime <= i.impressionTime + INTERVAL 1 HOUR)
+  AND epoch_us(impressionTime) + 3600000000 < least(
+      (SELECT max(epoch_us(impressionTime)) // 1000 * 1000 - 120000000 FROM ad_impressions),
+      (SELECT max(epoch_us(clickTime)) // 1000 * 1000 - 180000000 FROM ad_clicks))"""
+
+
 def ad_click_last_impression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with the latest impression of its ad in the hour before it (or null)."""
     out = latest_before(_clicks(spark, data_dir), "clickAdId", "clickTime",

@@ -14,6 +14,7 @@ from riverbed.operators.tokens import tokenize, word_count
 from riverbed.plans.common import load, tokens_sql, ts_text_sql
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import read_emissions
+from riverbed.sinks.file_table import TARGET_BYTES, appender, merge_small_files, read_table
 from riverbed import fs
 from riverbed.sinks.writers import read_row_files, row_file_writer
 from riverbed.streaming.replay import day_batch, hour_batch
@@ -242,3 +243,25 @@ FROM timed_lines"""
 FOR_EACH_ROW_FILE_WRITER_SQL = """
 SELECT eventTime, receivedTime, line FROM timed_lines"""
 
+
+
+def streamed_table_compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES,
+                              table_path: str | None = None) -> DataFrame:
+    """Lines streamed into a table by arrival date, hour by hour, and its small files merged.
+
+    The stream leaves at least one file per hour. Afterwards no two files of a
+    date are together smaller than ``target_bytes``; readers see the same rows
+    before, during and after the merge. The table is kept in ``table_path``
+    (a new folder unless given) and returned as read back.
+    """
+    source = _lines(spark, data_dir)
+    by_date = lambda stream: stream.withColumn("arrival_date", F.to_date("receivedTime"))
+    table = table_path or scratch_dir(spark, "lines-by-date")
+    run = ReplayRun(spark, source, hour_batch("receivedTime"), by_date, name="lines-by-date",
+                    foreach_batch=lambda _: appender("arrival_date")(table)).run()
+    merge_small_files(spark, table, run.schema, "arrival_date", target_bytes)
+    return read_table(spark, table, run.schema)
+
+
+STREAMED_TABLE_COMPACTION_SQL = """
+SELECT eventTime, receivedTime, line, CAST(timezone('UTC', receivedTime) AS DATE) AS arrival_date FROM timed_lines"""

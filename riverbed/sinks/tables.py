@@ -10,9 +10,12 @@ upsert semantics without a table-format library.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riverbed import fs
 
@@ -45,30 +48,40 @@ def latest_per_key(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
-def merge_latest(spark: SparkSession, target: str, batch: DataFrame, batch_id: int,
-                 keys: list[str], order: Column, parts: int = 16) -> None:
-    """Upsert ``batch`` into ``target``: per key, keep the row greatest in ``order``.
+def rewrite_parts(spark: SparkSession, target: str, new: DataFrame, batch_id: int, keys: list[str],
+                  merged: Callable[[DataFrame | None], DataFrame], schema: StructType, parts: int) -> None:
+    """Replace every part that holds a key of ``new`` by what ``merged`` makes of its rows.
 
-    ``order`` is evaluated on the rows of both, so it must only use the
-    table's own columns. ``parts`` must stay the same for the life of a table;
+    ``merged`` gets the touched parts' rows as of the batch before, None if
+    there are none. ``parts`` must stay the same for the life of a table;
     raise it so that a part stays a few files in size.
     """
     earlier = [v for v in versions(spark, target) if v < batch_id]
     folders = _folders(spark, target, earlier[-1]) if earlier else {}
     part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
-    new = latest_per_key(batch, keys, order).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [r[0] for r in new.select(part).distinct().collect()]
-        if not touched:
-            return
-        rows, old = new, [folders[p] for p in touched if p in folders]
-        if old:
-            rows = latest_per_key(new.unionByName(spark.read.schema(new.schema).parquet(*old)), keys, order)
-        (rows.withColumn(PART, part).repartition(PART)
-             .write.mode("overwrite").partitionBy(PART).parquet(f"{target}/{VERSION}{batch_id}"))
-    finally:
-        new.unpersist()
+    touched = [r[0] for r in new.select(part).distinct().collect()]
+    if not touched:
+        return
+    old = [folders[p] for p in touched if p in folders]
+    rows = merged(spark.read.schema(schema).parquet(*old) if old else None)
+    (rows.withColumn(PART, part).repartition(PART)
+         .write.mode("overwrite").partitionBy(PART).parquet(f"{target}/{VERSION}{batch_id}"))
     kept = {p: int(path.rsplit("/", 2)[1].removeprefix(VERSION)) for p, path in folders.items()}
     layout = sorted((kept | dict.fromkeys(touched, batch_id)).items())
     (spark.createDataFrame(layout, f"{PART} int, version bigint").coalesce(1)
           .write.mode("overwrite").parquet(f"{target}/layout/{VERSION}{batch_id}"))
+
+
+def merge_latest(spark: SparkSession, target: str, batch: DataFrame, batch_id: int,
+                 keys: list[str], order: Column, parts: int = 16) -> None:
+    """Upsert ``batch`` into ``target``: per key, keep the row greatest in ``order``.
+
+    ``order`` is evaluated on the rows of both, so it must only use the
+    table's own columns.
+    """
+    new = latest_per_key(batch, keys, order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rewrite_parts(spark, target, new, batch_id, keys,
+                      lambda old: new if old is None else latest_per_key(new.unionByName(old), keys, order), new.schema, parts)
+    finally:
+        new.unpersist()

@@ -8,9 +8,10 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["broker_messages", "device_readings", "timed_lines", "ad_impressions", "ad_clicks",
-          "rate_ticks", "code_lookup", "airport_csv", "region_csv"]
+          "rate_ticks", "code_lookup", "airport_csv", "region_csv", "headed_messages"]
 
 
 def connect(data_dir: str):
@@ -41,6 +42,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, Row):
+        v = v.asDict()  # DuckDB gives structs as dictionaries
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

@@ -11,6 +11,7 @@ from tests.oracle import duck_rows, spark_rows
 
 CASES = [
     (ads.ad_click_interval_join, ads.AD_CLICK_INTERVAL_JOIN_SQL),
+    (ads.impressions_without_click, ads.IMPRESSIONS_WITHOUT_CLICK_SQL),
     (ads.ad_click_last_impression, ads.AD_CLICK_LAST_IMPRESSION_SQL),
     (ads.ad_click_through_hourly, ads.AD_CLICK_THROUGH_HOURLY_SQL),
     (ads.impression_last_in_frame, ads.IMPRESSION_LAST_IN_FRAME_SQL),

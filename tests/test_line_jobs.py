@@ -96,3 +96,13 @@ def test_per_batch_preview_takes_up_to_ten_real_rows(spark, data_root, folder):
         assert sum(got[hour].values()) == min(10, sum(rows.values()))
         for key, n in got[hour].items():
             assert rows[key] >= n
+
+
+def test_compacted_table_holds_the_lines(spark, data_root, tmp_path):
+    from riverbed.sinks.file_table import live_files
+
+    data_dir = os.path.join(data_root, "odd")
+    result = lines.streamed_table_compaction(spark, data_dir, table_path=str(tmp_path / "table"))
+    assert spark_rows(result) == duck_rows(data_dir, lines.STREAMED_TABLE_COMPACTION_SQL, result.columns)
+    dates = [path.split("/")[1] for path in live_files(spark, str(tmp_path / "table"))]
+    assert len(dates) == len(set(dates)) > 6  # far below the target size: one file for each date
