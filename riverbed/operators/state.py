@@ -1,4 +1,4 @@
-"""Custom per-key streaming state (``applyInPandasWithState``)."""
+"""Custom per-key streaming state (``applyInPandasWithState``): running maxima, overdue alerts and budgets."""
 
 from __future__ import annotations
 
@@ -62,3 +62,114 @@ def running_max_map(df: DataFrame, key: str = "deviceType", sub: str = "device",
         stateStructType=f"{out} map<string,double>",
         outputMode="update",
         timeoutConf=timeout)
+
+
+def overdue_alerts(df: DataFrame, threshold: float = 10.0, patience: str = "6 hours", delay: str = "0 seconds") -> DataFrame:
+    """Alerts that have stayed open for ``patience``, each emitted once event time has passed that moment.
+
+    ``df`` is a stream of ``(device, signal, time)``. An alert starts when a
+    device's signal rises above ``threshold`` and is cleared by the device's next
+    time without such a signal; null and NaN signals are ignored. A timer on
+    event time reports it even if the device sends nothing more. Columns:
+    ``device``, ``start_time``, ``escalated_at``, ``last_high_time`` and
+    ``peak_signal`` up to then.
+
+    The state holds a device's open alert, and its readings since the watermark,
+    one per time: readings may arrive in any order within ``delay``.
+    """
+    patience_us = interval_micros(patience)
+
+    def follow(key, chunks, state):
+        import pandas as pd
+
+        start, last, peak, reported, times, peaks = state.get if state.exists else (None, None, None, False, [], [])
+        waiting = dict(zip(times, peaks))
+        if not state.hasTimedOut:
+            for pdf in chunks:
+                for t, signal in pdf.groupby("t")["signal"].max().items():
+                    waiting[t] = max(signal, waiting.get(t, signal))
+        passed_ms = state.getCurrentWatermarkMs()
+        passed = passed_ms * 1000
+        out = []
+
+        def report_before(t):
+            nonlocal reported
+            if start is not None and not reported and start + patience_us < t:
+                out.append((key[0], start, start + patience_us, last, peak))
+                reported = True
+
+        for t in sorted(x for x in waiting if x <= passed):  # no reading of these times can still arrive
+            signal = waiting.pop(t)
+            report_before(t)
+            if signal <= threshold:
+                start, reported = None, False
+            elif start is None:
+                start, last, peak = t, t, signal
+            else:
+                last, peak = t, max(peak, signal)
+        report_before(passed)
+        due = [*waiting, *([start + patience_us] if start is not None and not reported else [])]
+        if due or start is not None:
+            state.update((start, last, peak, reported, list(waiting), list(waiting.values())))
+            if due:
+                state.setTimeoutTimestamp(max(min(due) // 1000, passed_ms + 1))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(out, columns=["device", "start", "escalated", "last", "peak"]).astype(
+            {"start": "int64", "escalated": "int64", "last": "int64", "peak": "float64"})
+
+    usable = df.where(F.col("signal").isNotNull() & ~F.isnan("signal")).withWatermark("time", delay)
+    found = usable.select("device", "signal", "time", F.unix_micros("time").alias("t")).groupBy("device").applyInPandasWithState(
+        follow, outputStructType="device string, start long, escalated long, last long, peak double",
+        stateStructType="start long, last long, peak double, reported boolean, times array<long>, peaks array<double>",
+        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
+    return found.select("device", F.timestamp_micros("start").alias("start_time"), F.timestamp_micros("escalated").alias("escalated_at"),
+                        F.timestamp_micros("last").alias("last_high_time"), F.col("peak").alias("peak_signal"))
+
+
+def daily_budget(df: DataFrame, key: str, time: str, budget: int, delay: str = "2 minutes") -> DataFrame:
+    """When each key had used up its daily ``budget`` of distinct events, and how many came later that day.
+
+    Two stateful steps in one query: repeated rows are dropped first, then the
+    rest is counted. Emits ``(key, day, exhausted_at, over_delivered)`` whenever
+    the numbers of a day over budget change; the greatest ``over_delivered`` of a
+    key and day is the newest. Rows without a key are ignored.
+
+    Each task first cuts its rows of a key and day to the earliest ``budget``
+    times and a count, so a busy key sends few rows. The state keeps as much for
+    a key's last two days; ``delay`` must be below one day.
+    """
+    day_us = 86_400_000_000
+
+    def earliest(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = [(k, day, sorted(times)[:budget], len(times)) for (k, day), times in pdf.groupby(["k", pdf["t"] // day_us])["t"]]
+            yield pd.DataFrame(rows, columns=["k", "day", "times", "n"])
+
+    def count(k, chunks, state):
+        import pandas as pd
+
+        days = {day: (list(times), n) for day, times, n in zip(*state.get)} if state.exists else {}
+        changed = set()
+        for pdf in chunks:
+            for day, times, n in zip(pdf["day"], pdf["times"], pdf["n"]):
+                day = int(day)  # state takes plain numbers only
+                first, before = days.get(day, ([], 0))
+                days[day] = (sorted([*first, *map(int, times)])[:budget], before + int(n))
+                changed.add(day)
+        days = {day: days[day] for day in days if day >= max(days) - 1}
+        state.update((list(days), [times for times, _ in days.values()], [n for _, n in days.values()]))
+        out = [(k[0], day, days[day][0][-1], days[day][1] - budget) for day in changed & set(days) if days[day][1] >= budget]
+        yield pd.DataFrame(out, columns=["k", "day", "at", "over"]).astype("int64")
+
+    distinct = df.where(F.col(key).isNotNull()).withWatermark(time, delay).dropDuplicates([time, key])
+    rows = distinct.select(F.col(key).cast("long").alias("k"), F.unix_micros(time).alias("t"))
+    cut = rows.mapInPandas(earliest, "k long, day long, times array<long>, n long")
+    counted = cut.groupBy("k").applyInPandasWithState(
+        count, outputStructType="k long, day long, at long, over long",
+        stateStructType="days array<long>, times array<array<long>>, counts array<long>",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    return counted.select(F.col("k").alias(key), F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+                          F.timestamp_micros("at").alias("exhausted_at"), F.col("over").alias("over_delivered"))

@@ -81,3 +81,30 @@ def alert_episodes(df: DataFrame, threshold: float = 10.0, cell_us: int = DAY_US
                  .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
                       F.max_by("cleared_time", "start_time").alias("cleared_time"), F.max("peak_signal").alias("peak_signal")))
     return runs.where(inner & F.col("_high")).select(*out).unionByName(edges.select(*out))
+
+
+def trailing_mean(df: DataFrame, length_us: int = 3_600_000_000) -> DataFrame:
+    """At every finite reading, the number and mean of the device's signals in the ``length_us`` up to it, both ends included.
+
+    Time is cut into cells of that length, so such a stretch is the end of one
+    cell and the start of the next. Both are running sums within their cells:
+    a busy device's cells are summed in parallel, and no sum is taken apart
+    again, which would cost precision.
+    """
+    cell = F.floor(F.col("_t") / F.lit(length_us))
+    rows = (df.where(is_finite(F.col("signal")) & F.col("time").isNotNull())
+              .select("device", "time", "signal", F.unix_micros("time").alias("_t")).withColumn("_cell", cell))
+    own = Window.partitionBy("device", "_cell")
+    upto, onward = own.orderBy("_t"), own.orderBy(F.desc("_t"))
+    summed = rows.select("*", F.count("*").over(upto).alias("_n"), F.sum("signal").over(upto).alias("_sum"),
+                         F.struct(F.count("*").over(onward).alias("n"), F.sum("signal").over(onward).alias("sum")).alias("_rest"))
+    # every reading looks up what its stretch covers of the cell before
+    asking = summed.select("device", "time", "signal", "_n", "_sum", (F.col("_t") - length_us).alias("_t"), (F.col("_cell") - 1).alias("_cell"),
+                           F.lit(None).cast(summed.schema["_rest"].dataType).alias("_rest"))
+    known = summed.select("device", F.lit(None).cast("timestamp").alias("time"), F.lit(None).cast("double").alias("signal"),
+                          F.lit(None).cast("long").alias("_n"), F.lit(None).cast("double").alias("_sum"), "_t", "_cell", "_rest")
+    since = own.orderBy(F.desc("_t"), F.col("_rest").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = asking.unionByName(known).withColumn("_rest", F.last("_rest", ignorenulls=True).over(since)).where(F.col("_n").isNotNull())
+    n = F.col("_n") + F.coalesce("_rest.n", F.lit(0))
+    return found.select("device", "time", "signal", n.alias("n_readings"),
+                        ((F.col("_sum") + F.coalesce("_rest.sum", F.lit(0.0))) / n).alias("smoothed_signal"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import hour_start
 from riverbed.operators.joins import has_match_after, interval_join, latest_before
+from riverbed.operators.state import daily_budget
 from riverbed.operators.windows import value_ahead
 from riverbed.plans.common import load
 from riverbed.streaming.replay import day_batch
@@ -158,6 +159,27 @@ IMPRESSION_STREAM_DEDUP_SQL = """
 SELECT DISTINCT impressionTime, impressionAdId FROM ad_impressions"""
 
 
+def ad_daily_budget(spark: SparkSession, data_dir: str, budget: int = 50, restart_every: int = 3) -> DataFrame:
+    """When each ad had used up its daily budget of impressions, and how many were shown beyond it.
+
+    One stream drops repeated impressions and counts the rest; it stops and
+    resumes from its checkpoint along the way.
+    """
+    run = ReplayRun(spark, _impressions(spark, data_dir), day_batch("impressionTime"),
+                    lambda s: daily_budget(s, "impressionAdId", "impressionTime", budget), name="budget", lean=False)
+    told = run.run(restart_every=restart_every).result()
+    newest = F.max_by("exhausted_at", "over_delivered").alias("exhausted_at")
+    return told.groupBy("impressionAdId", "day").agg(newest, F.max("over_delivered").alias("over_delivered"))
+
+
+AD_DAILY_BUDGET_SQL = """
+WITH i AS (SELECT DISTINCT impressionAdId, impressionTime, CAST(timezone('UTC', impressionTime) AS DATE) AS day
+           FROM ad_impressions WHERE impressionAdId IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY impressionAdId, day ORDER BY impressionTime) AS place FROM i)
+SELECT impressionAdId, day, max(impressionTime) FILTER (WHERE place = 50) AS exhausted_at, count(*) - 50 AS over_delivered
+FROM r GROUP BY 1, 2 HAVING count(*) >= 50"""
+
+
 def impression_repeats_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per impression hour: rows, distinct rows and repeated copies, to watch the feed's duplicates.
 

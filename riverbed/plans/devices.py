@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions import decode_utf8, hour_start, ts_text
+from riverbed.functions import decode_utf8, hour_start, is_finite, ts_text
 from riverbed.functions.time import interval_micros
 from riverbed.operators import readings, timelines
 from riverbed.operators.sql import sql_over
-from riverbed.operators.state import running_max_map
+from riverbed.operators.ranking import scaled_position
+from riverbed.operators.state import overdue_alerts, running_max_map
 from riverbed.plans.common import load, ts_text_sql
 from riverbed.session import scratch_dir
 from riverbed.sinks.emissions import last_per_key, read_emissions
@@ -144,6 +145,47 @@ SELECT device, min("time") AS start_time, max("time") AS end_time,
 FROM r WHERE high GROUP BY device, run"""
 
 
+def device_alert_escalations(spark: SparkSession, data_dir: str, patience: str = "6 hours", restart_every: int = 3) -> DataFrame:
+    """Alerts that stayed open for ``patience``, reported while the stream runs.
+
+    A device that has gone quiet is reported too, by a timer on event time. The
+    query stops and resumes from its checkpoint along the way.
+    """
+    run = ReplayRun(spark, _readings(spark, data_dir), day_batch("time"), lambda s: overdue_alerts(s, patience=patience), name="escalations")
+    return run.run(restart_every=restart_every).result()
+
+
+DEVICE_ALERT_ESCALATIONS_SQL = f"""
+WITH a AS ({DEVICE_ALERT_EPISODES_SQL}),
+e AS (SELECT device, start_time, start_time + INTERVAL 6 HOUR AS escalated_at FROM a
+      WHERE (cleared_time IS NULL OR cleared_time > start_time + INTERVAL 6 HOUR)
+        AND epoch_us(start_time) + 21600000000 < (SELECT max(epoch_us("time")) // 1000 * 1000 FROM device_readings))
+SELECT e.device, start_time, escalated_at, max("time") AS last_high_time, max(signal) AS peak_signal
+FROM e JOIN device_readings r ON r.device = e.device AND "time" BETWEEN start_time AND escalated_at
+ AND signal > 10 AND NOT isnan(signal) GROUP BY ALL"""
+
+
+def device_smoothed_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every reading, the mean signal of the device over the hour up to it, to smooth noisy sensors."""
+    return timelines.trailing_mean(_readings(spark, data_dir))
+
+
+DEVICE_SMOOTHED_SIGNAL_SQL = """
+SELECT device, "time", signal, count(*) OVER w AS n_readings, avg(signal) OVER w AS smoothed_signal
+FROM device_readings WHERE isfinite(signal)
+WINDOW w AS (PARTITION BY device ORDER BY "time" RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)"""
+
+
+def device_signal_common_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finite readings with their exact position among all of their type, from 0 to 1, to compare unlike sensors."""
+    return scaled_position(_readings(spark, data_dir).where(is_finite(F.col("signal"))), "deviceType", "signal", "scaled_signal")
+
+
+DEVICE_SIGNAL_COMMON_SCALE_SQL = """
+SELECT device, deviceType, signal, "time", percent_rank() OVER (PARTITION BY deviceType ORDER BY signal) AS scaled_signal
+FROM device_readings WHERE isfinite(signal)"""
+
+
 def device_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value for every hour per device, carried over hours without readings."""
     return timelines.hourly_series(_readings(spark, data_dir))

@@ -125,6 +125,35 @@ def approx_distinct_words_per_hour(spark: SparkSession, data_dir: str, rsd: floa
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
+def hourly_word_sketches(lines: DataFrame, log2_size: int = 14) -> DataFrame:
+    """``(hour_start, words)``: a mergeable sketch of the distinct words that arrived in each hour.
+
+    A sketch takes up to ``2**log2_size`` bytes; with 14 its estimates are within 1 % in most cases.
+    """
+    words = tokenize(lines, "line", keep=(hour_start("receivedTime").alias("hour_start"),))
+    # sketches skip empty text, so they count the words' hashes
+    return words.groupBy("hour_start").agg(F.hll_sketch_agg(F.xxhash64("word"), log2_size).alias("words"))
+
+
+def distinct_words_by_span(sketches: DataFrame, hours: int) -> DataFrame:
+    """From stored hourly sketches alone: distinct words of the ``hours`` that end with each hour in the table."""
+    later = F.explode(F.sequence("hour_start", F.col("hour_start") + F.make_dt_interval(hours=F.lit(hours - 1)), F.expr("INTERVAL 1 HOUR")))
+    spans = sketches.select(later.alias("hour_start"), "words").join(sketches.select("hour_start"), "hour_start", "left_semi")
+    merged = F.hll_sketch_estimate(F.hll_union_agg("words"))
+    return spans.groupBy("hour_start").agg(merged.cast("double").alias("distinct_words"))
+
+
+def distinct_words_rolling_day(spark: SparkSession, data_dir: str, sketch_path: str | None = None) -> DataFrame:
+    """Estimated distinct words of the last 24 hours, for every hour in which lines arrived.
+
+    The lines are read once, into a table of hourly sketches at ``sketch_path``
+    (a new folder unless given), which serves any other span of hours as well.
+    """
+    path = sketch_path or scratch_dir(spark, "word-sketches")
+    hourly_word_sketches(_lines(spark, data_dir)).write.parquet(path)
+    return distinct_words_by_span(spark.read.schema("hour_start timestamp, words binary").parquet(path), 24)
+
+
 def arrival_window_upper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two arrival seconds, all lines that arrived in the last three, upper-cased.
 

@@ -16,6 +16,7 @@ CASES = [
     (ads.ad_click_through_hourly, ads.AD_CLICK_THROUGH_HOURLY_SQL),
     (ads.impression_last_in_frame, ads.IMPRESSION_LAST_IN_FRAME_SQL),
     (ads.impression_stream_dedup, ads.IMPRESSION_STREAM_DEDUP_SQL),
+    (ads.ad_daily_budget, ads.AD_DAILY_BUDGET_SQL),
     (ads.impression_repeats_per_hour, ads.IMPRESSION_REPEATS_PER_HOUR_SQL),
 ]
 

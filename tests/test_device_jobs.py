@@ -22,6 +22,9 @@ CASES = [
     (devices.device_type_message_hourly_counts, devices.DEVICE_TYPE_MESSAGE_HOURLY_COUNTS_SQL),
     (devices.device_silence_gaps, devices.DEVICE_SILENCE_GAPS_SQL),
     (devices.device_alert_episodes, devices.DEVICE_ALERT_EPISODES_SQL),
+    (devices.device_alert_escalations, devices.DEVICE_ALERT_ESCALATIONS_SQL),
+    (devices.device_smoothed_signal, devices.DEVICE_SMOOTHED_SIGNAL_SQL),
+    (devices.device_signal_common_scale, devices.DEVICE_SIGNAL_COMMON_SCALE_SQL),
     (devices.device_hourly_series, devices.DEVICE_HOURLY_SERIES_SQL),
     (devices.running_max_signal_map, devices.RUNNING_MAX_SIGNAL_MAP_SQL),
     (devices.device_latest_reading_upsert, devices.DEVICE_LATEST_READING_UPSERT_SQL),

@@ -106,3 +106,17 @@ def test_compacted_table_holds_the_lines(spark, data_root, tmp_path):
     assert spark_rows(result) == duck_rows(data_dir, lines.STREAMED_TABLE_COMPACTION_SQL, result.columns)
     dates = [path.split("/")[1] for path in live_files(spark, str(tmp_path / "table"))]
     assert len(dates) == len(set(dates)) > 6  # far below the target size: one file for each date
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_words_of_any_span(spark, data_root, folder, tmp_path):
+    words = {}
+    for line, received in duck(os.path.join(data_root, folder),
+                               "SELECT line, epoch_us(receivedTime) // 3600000000 AS h FROM timed_lines WHERE line IS NOT NULL").itertuples(index=False):
+        words.setdefault(received, set()).update(_py_tokens(line))
+    words = {h: w for h, w in words.items() if w}
+    day = lines.distinct_words_rolling_day(spark, os.path.join(data_root, folder), sketch_path=str(tmp_path / "sketches"))
+    for hours, result in ((24, day), (5, lines.distinct_words_by_span(spark.read.parquet(str(tmp_path / "sketches")), 5))):
+        got = {int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600: r.distinct_words for r in result.collect()}
+        want = {h: len(set().union(*[words.get(h - i, set()) for i in range(hours)])) for h in words}
+        assert set(got) == set(want) and all(abs(got[h] - want[h]) <= 0.05 * want[h] for h in want)
