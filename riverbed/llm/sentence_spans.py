@@ -131,10 +131,18 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = 3, words: int =
     # a text has as many ranges as spans at most, so a list never outgrows its document
     found = repeated_spans(docs, sentences, words).distinct()
     found = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    found = found.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"), "ranges")
+    found = staged(found.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"), "ranges"), "span-ranges")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
         "text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    joined = rows.join(found, rows["doc_id"].eqNullSafe(found["of_id"]) & (rows["text_key"] == found["of_text"]), "left")
+    # most texts have no repeated span and needn't travel to meet their ranges
+    texts = hash_filter(found, "of_text")
+
+    def known(held: bool):
+        def split(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(texts.value, batch["text_key"].to_numpy()) == held))
+        return rows.mapInArrow(split, rows.schema)
+    joined = known(True).join(found, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_text")), "left")
 
     def run(batches):
         for batch in batches:
@@ -147,4 +155,6 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = 3, words: int =
                 removed.append(n)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), pa.array(spans, pa.int64()),
                                               pa.array(removed, pa.int64())], names=["doc_id", "text", "n_spans", "n_removed"])
-    return joined.select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, text string, n_spans long, n_removed long")
+    cut = joined.select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, text string, n_spans long, n_removed long")
+    none = F.lit(0).cast("long")
+    return cut.unionByName(known(False).select("doc_id", "text", none.alias("n_spans"), none.alias("n_removed")))
