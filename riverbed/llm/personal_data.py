@@ -27,7 +27,7 @@ class Span(NamedTuple):
 
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "ssn")
+KINDS = (*BASE_KINDS, "iban", "ssn", "secret")
 
 # what follows an email address's local part, from its @ on
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,10 +37,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+# a long value assigned to something, and the names that make it a secret
+_ASSIGNED = re.compile(r"""[:=]\s{0,3}["'`]?([A-Za-z0-9+/_.-]{16,}=*)""")
+_SECRET_NAME = re.compile(r"""(?:token|secret|passw(?:or)?d|pwd|(?:api|access|private|auth)[_ -]?key)["'`]?\s{0,3}\Z""", re.IGNORECASE)
 _DIGIT = re.compile("[0-9]")
 
 #: Score of a confirmed match without context.
-_SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "ssn": 0.3}
+_SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "ssn": 0.3, "secret": 0.8}
 #: Words that make a kind likelier when they stand near a match, and words that make any kind less likely.
 _FOR = {
     "email": {"email", "mail", "contact", "write"},
@@ -49,6 +52,7 @@ _FOR = {
     "phone": {"phone", "call", "tel", "mobile", "fax"},
     "iban": {"iban", "account", "bank", "transfer"},
     "ssn": {"ssn", "social", "security"},
+    "secret": {"auth", "login", "credentials"},
 }
 _AGAINST = {"version", "isbn", "example", "order", "serial"}
 _WORD = re.compile(r"[a-z]+")
@@ -95,6 +99,12 @@ def _ibans(text: str):
         m = _IBAN.search(text, done)
 
 
+def random_looking(value: str) -> bool:
+    """Letters and digits mixed, with few repeats: what generated keys look like and words or numbers don't."""
+    digits = sum(c.isdigit() for c in value)
+    return 2 <= digits <= len(value) - 2 and len(set(value.lower())) >= 8
+
+
 def _proposed(text: str):
     """Confirmed matches by kind, each kind from left to right."""
     if "@" in text:
@@ -115,6 +125,9 @@ def _proposed(text: str):
     yield from (("iban", *m) for m in _ibans(text))
     for m in _SSN.finditer(text):
         yield "ssn", *m.span()
+    for m in _ASSIGNED.finditer(text):
+        if _SECRET_NAME.search(text, max(0, m.start() - 24), m.start()) and random_looking(m[1]):
+            yield "secret", *m.span(1)
 
 
 def find_spans(text: str | None, threshold: float = 0.5, window: int = 40) -> list[Span]:

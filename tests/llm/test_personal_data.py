@@ -49,6 +49,15 @@ def test_accounts_end_where_their_check_digits_say():
     assert find_spans("ES92 2100 0418 4502 0005 1332 EUR") == []
 
 
+def test_secrets_are_masked():
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # made up for the test
+    for text in (f'token = "{key}"', f"API_KEY={key.upper()}", f"the Password: '{key[:20]}'", f'"secret": "{key}"'):
+        spans = find_spans(text)
+        assert [s.kind for s in spans] == ["secret"] and key[:16] not in mask(text, spans).lower(), text
+    for text in (f"commit = {key}", "token = abcdefghijklmnopqrstuvwxyz", "secret: 1234567890123456789012", 'token = "short1"', f"token {key}"):
+        assert [s for s in find_spans(text) if s.kind == "secret"] == [], text
+
+
 def test_tables(spark):
     rows = [(1, "a@b.cd " * 3000, 5, "x"), (2, None, None, "x"), (None, "", 0, None), (1, "a@b.cd", 6, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")

@@ -26,6 +26,8 @@ def test_stages(spark, data_root):
     kept = [r.doc_id for r in result.collect()]
     assert len(kept) == len(set(kept)) and 0.5 * docs.count() < len(kept) < docs.count()
     assert result.where("text like '%@mail%'").count() == 0
+    assert docs.where("text rlike 'token = .[0-9a-f]{40}'").count() >= result.where("text like '%<secret>%'").count()
+    assert result.where("text rlike '(?i)token = .[0-9a-f]{40}'").count() == 0
 
 
 def test_odd_rows(spark, data_root):
