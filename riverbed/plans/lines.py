@@ -18,7 +18,7 @@ from riverbed.sinks.file_table import TARGET_BYTES, appender, merge_small_files,
 from riverbed import fs
 from riverbed.sinks.writers import read_row_files, row_file_writer
 from riverbed.streaming.replay import day_batch, hour_batch
-from riverbed.streaming.runs import ReplayRun
+from riverbed.streaming.runs import ReplayRun, partitions_for
 
 ARRIVAL = "_arrival_hour"
 
@@ -201,11 +201,18 @@ def format_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_emissions(spark, run.out, schema).drop("batch_id")
 
 
-def for_each_row_file_writer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every streamed row through a per-partition writer, one file per partition and epoch."""
+def for_each_row_file_writer(spark: SparkSession, data_dir: str, partitions: int | None = None,
+                             out_path: str | None = None) -> DataFrame:
+    """Every streamed row through a per-partition writer, one file per partition and epoch.
+
+    Every epoch has the same number of partitions (the session's shuffle
+    partitions unless given), so a retried one overwrites all of its files.
+    They lie below ``out_path``, a new folder unless given.
+    """
     src = _lines(spark, data_dir)
-    out = fs.qualified(spark, scratch_dir(spark, "row-files"))
-    run = ReplayRun(spark, src, day_batch("receivedTime"), lambda s: s, name="row-writer",
+    out = fs.qualified(spark, out_path or scratch_dir(spark, "row-files"))
+    n = partitions or partitions_for(spark)
+    run = ReplayRun(spark, src, day_batch("receivedTime"), lambda s: s.repartition(n), name="row-writer",
                     writer=row_file_writer(out))
     run.run()
     return read_row_files(spark, out, src.schema)

@@ -4,6 +4,7 @@ running counts, SQL over a stream, lookups, triggers and restartable sinks."""
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,52 +92,62 @@ def truncate_ticks(stream: DataFrame) -> DataFrame:
 
 
 def trigger_second_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate rows truncated to the second, run under each micro-batch trigger.
-
-    The ticks are written once to a folder and streamed from it three
-    times: with the default trigger, a fixed 1-second interval, and an
-    available-now run that stops by itself. All three must agree; the
-    result is the default trigger's output. (Continuous processing reads
-    only rate and broker sources; :func:`continuous_truncation` runs it.)
+    """Ticks truncated to the second, run under each kind of trigger.
+
+    The ticks are written once to a folder and streamed from it three times:
+    with the default trigger, a fixed 1-second interval, and an available-now
+    run that stops by itself. Continuous processing reads no files, so it
+    runs the same projection on a live rate source (:func:`continuous_truncation`)
+    and fails the job if the stream failed. The result is the default trigger's
+    output; :func:`truncated_by` gives each one's.
     """
-    ticks = _ticks(spark, data_dir)
     root = scratch_dir(spark, "triggers")
+    ticks = _ticks(spark, data_dir)
     ticks.write.parquet(f"{root}/input")
-    outputs = []
-    for i, trig in enumerate(TRIGGERS):
-        stream = spark.readStream.schema(ticks.schema).parquet(f"{root}/input")
-        q = start(truncate_ticks(stream), sink="parquet", path=f"{root}/out-{i}",
-                  checkpoint=f"{root}/checkpoint-{i}", trigger=trig)
-        if trig == "available_now":
-            q.awaitTermination()
-        else:
-            q.processAllAvailable()
-            q.stop()
-        outputs.append(spark.read.schema("timestamp timestamp, value bigint").parquet(f"{root}/out-{i}"))
-    first = outputs[0]
-    for other in outputs[1:]:
-        if first.exceptAll(other).limit(1).count() or other.exceptAll(first).limit(1).count():
-            raise AssertionError("triggers disagree")
-    return first
+    outputs = [truncated_by(spark, f"{root}/input", f"{root}/{i}", trigger) for i, trigger in enumerate(TRIGGERS)]
+    continuous_truncation(spark, f"{root}/continuous")
+    return outputs[0]
+
+
+def truncated_by(spark: SparkSession, folder: str, root: str, trigger: str | None) -> DataFrame:
+    """The ticks in ``folder`` streamed through :func:`truncate_ticks` under one micro-batch trigger."""
+    schema = "timestamp timestamp, value bigint"
+    q = start(truncate_ticks(spark.readStream.schema(schema).parquet(folder)), sink="parquet", path=f"{root}/out",
+              checkpoint=f"{root}/checkpoint", trigger=trigger)
+    if trigger == "available_now":
+        q.awaitTermination()
+    else:
+        q.processAllAvailable()
+        q.stop()
+    return spark.read.schema(schema).parquet(f"{root}/out")
 
 
 TRIGGER_SECOND_TRUNCATION_SQL = """
 SELECT make_timestamp(epoch_us("timestamp") // 1000000 * 1000000) AS "timestamp", value FROM rate_ticks"""
 
 
-def continuous_truncation(spark: SparkSession, rows_per_second: int, checkpoint: str,
-                          seconds: float, name: str) -> None:
-    """Truncate a single-partition rate stream under the continuous trigger (noop sink).
+def continuous_truncation(spark: SparkSession, checkpoint: str, rows: int = 20, rows_per_second: int = 20, patience: float = 60.0) -> DataFrame:
+    """A one-partition rate stream truncated under the continuous trigger, until at least ``rows`` rows came out.
 
-    Continuous mode runs record at a time; it supports projections like
-    this one, with at-least-once delivery.
+    Continuous mode runs record at a time, with at-least-once delivery. Neither
+    file sinks nor Python row writers support it, so this short trial keeps its
+    rows in a view in memory. Raises if the stream fails or takes more than
+    ``patience`` seconds.
     """
-    q = start(truncate_ticks(read_rate(spark, rows_per_second, partitions=1)), sink="noop",
-              checkpoint=checkpoint, trigger="continuous:1 second", name=name)
+    view = f"continuous_{uuid.uuid4().hex}"
+    q = start(truncate_ticks(read_rate(spark, rows_per_second, partitions=1)), sink="memory", name=view,
+              checkpoint=checkpoint, trigger="continuous:1 second")
+    until = time.monotonic() + patience
     try:
-        time.sleep(seconds)
+        while spark.table(view).count() < rows:
+            if q.exception() is not None:
+                raise q.exception()
+            if time.monotonic() > until:
+                raise TimeoutError(f"continuous processing gave fewer than {rows} rows in {patience} seconds")
+            time.sleep(0.5)
     finally:
         q.stop()
+    return spark.table(view)
 
 
 def parquet_sink_with_restart(spark: SparkSession, data_dir: str, restart_every: int = 2) -> DataFrame:
@@ -151,16 +162,16 @@ SELECT "timestamp", value FROM rate_ticks"""
 
 
 def rate_source_ingest(spark: SparkSession, data_dir: str, seconds: float = 5.0) -> DataFrame:
-    """A rate stream producing as many counters as the tick table holds.
+    """A live rate stream beside the recorded ticks: ``(timestamp, value, recorded)``, to compare their pace.
 
-    The rate is set so the stream produces the table's row count in about
-    ``seconds``; rows are appended to Parquet and the first ``n`` counters
-    (``value < n``) are returned.
+    The stream counts up at a rate that reaches the table's number of ticks in
+    about ``seconds``. Every counter that it wrote is returned, with the time
+    that the table has for it, null past the table's end.
     """
-    n = _ticks(spark, data_dir).count()
-    rate = max(1, int(n / seconds))
+    ticks = _ticks(spark, data_dir)
+    n = ticks.count()
     root = scratch_dir(spark, "rate")
-    q = start(read_rate(spark, rate), sink="parquet", path=f"{root}/out",
+    q = start(read_rate(spark, max(1, int(n / seconds))), sink="parquet", path=f"{root}/out",
               checkpoint=f"{root}/checkpoint", trigger="every:1 second")
     try:
         produced, seen = 0, set()
@@ -175,4 +186,4 @@ def rate_source_ingest(spark: SparkSession, data_dir: str, seconds: float = 5.0)
     finally:
         q.stop()
     out = spark.read.schema("timestamp timestamp, value bigint").parquet(f"{root}/out")
-    return out.where(F.col("value") < n)
+    return out.join(ticks.select("value", F.col("timestamp").alias("recorded")), "value", "left").select("timestamp", "value", "recorded")

@@ -120,3 +120,11 @@ def test_distinct_words_of_any_span(spark, data_root, folder, tmp_path):
         got = {int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600: r.distinct_words for r in result.collect()}
         want = {h: len(set().union(*[words.get(h - i, set()) for i in range(hours)])) for h in words}
         assert set(got) == set(want) and all(abs(got[h] - want[h]) <= 0.05 * want[h] for h in want)
+
+
+def test_every_epoch_writes_the_same_files(spark, data_root, tmp_path):
+    """A retried epoch then replaces all of its files, however its rows are spread."""
+    source = os.path.join(data_root, "sf0.001")
+    lines.for_each_row_file_writer(spark, source, partitions=3, out_path=str(tmp_path / "rows"))
+    epochs = [sorted(f for f in os.listdir(tmp_path / "rows" / e) if f.endswith(".jsonl")) for e in os.listdir(tmp_path / "rows")]
+    assert len(epochs) > 3 and all(files == [f"part-0000{p}.jsonl" for p in range(3)] for files in epochs)

@@ -29,15 +29,26 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 
 def test_rate_source_counts_up(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    n = spark.read.parquet(os.path.join(data_dir, "rate_ticks.parquet")).count()
+    ticks_at = {r.value: r.timestamp for r in spark.read.parquet(os.path.join(data_dir, "rate_ticks.parquet")).collect()}
     rows = ticks.rate_source_ingest(spark, data_dir, seconds=2.0).orderBy("value").collect()
-    assert [r.value for r in rows] == list(range(n))
+    assert len(rows) >= len(ticks_at) and [r.value for r in rows] == list(range(len(rows)))
+    assert [r.recorded for r in rows] == [ticks_at.get(r.value) for r in rows]
     times = [r.timestamp for r in rows]
     assert times == sorted(times)
 
 
-def test_continuous_trigger_runs(spark, tmp_path):
-    ticks.continuous_truncation(spark, 50, str(tmp_path / "ckpt"), 3.0, "continuous-test")
+def test_all_triggers_agree(spark, data_root, tmp_path):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "rate_ticks.parquet"))
+    source.write.parquet(str(tmp_path / "in"))
+    want = spark_rows(ticks.truncate_ticks(source))
+    for i, trigger in enumerate(ticks.TRIGGERS):
+        assert spark_rows(ticks.truncated_by(spark, str(tmp_path / "in"), str(tmp_path / f"{i}"), trigger)) == want
+
+
+def test_continuous_trigger_writes_whole_seconds(spark, tmp_path):
+    rows = ticks.continuous_truncation(spark, str(tmp_path / "live"), rows=30).collect()
+    assert {r.value for r in rows} == set(range(len({r.value for r in rows}))) and len(rows) >= 30
+    assert all(r.timestamp.microsecond == 0 for r in rows)
 
 
 def test_cross_join_has_every_pair(spark):
