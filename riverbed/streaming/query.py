@@ -12,6 +12,14 @@ MODES = ("append", "update", "complete")
 # Above this many folders Spark lists files with a distributed job; a file
 # stream lists its folder on every trigger, which is cheaper on the driver.
 SERIAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Stateful queries keep their state outside the heap and write only its changes to each checkpoint;
+#: a join of streams has one store for each partition in place of four.
+STATE_STORE = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 @contextmanager
@@ -64,7 +72,9 @@ def start(df: DataFrame, *, checkpoint: str, sink: str = "parquet", path: str |
     ``sink`` is a file format (``parquet``, ``orc``, ``json``, ``csv``; append
     mode only), ``console``, ``kafka`` or ``noop``; ``foreach_batch`` or
     ``foreach`` replace it with caller code. The checkpoint makes the query
-    resume where it stopped after a restart; use one per query.
+    resume where it stopped after a restart; use one per query. State is kept
+    as ``STATE_STORE`` says, unless the session names a store of its own or the
+    checkpoint was begun with another one.
     """
     if mode not in MODES:
         raise ValueError(f"output mode must be one of {MODES}")
@@ -75,8 +85,11 @@ def start(df: DataFrame, *, checkpoint: str, sink: str = "parquet", path: str |
         w = w.option(k, v)
     w = with_trigger(w, trigger)
     if foreach_batch is not None:
-        return w.foreachBatch(foreach_batch).start()
-    if foreach is not None:
-        return w.foreach(foreach).start()
-    w = w.format(sink)
-    return w.start(path) if path else w.start()
+        w = w.foreachBatch(foreach_batch)
+    elif foreach is not None:
+        w = w.foreach(foreach)
+    else:
+        w = w.format(sink)
+    spark = df.sparkSession
+    with session_settings(spark, {} if spark.conf.get(_PROVIDER, None) else STATE_STORE):
+        return w.start(path) if path else w.start()
