@@ -25,7 +25,7 @@ from riverbed.llm.token_counts import count_tokens
 from riverbed.llm.toxicity import score_toxicity, train_toxicity
 from riverbed.llm.tree_bpe import round_trip_digests
 from riverbed.llm.wavelet import document_index, write_shards
-from riverbed.session import scratch_dir, table
+from riverbed.session import checkpoint_root, scratch_dir, table
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,8 +66,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it is over the context limit."""
-    return count_tokens(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), scratch_dir(spark, "token-counts"))
+    """Bytes and tokens of each document, and whether it is over the context limit.
+
+    Counts stay in one folder below ``spark.checkpoint.dir``: later runs encode only texts that are new.
+    """
+    cache = f"{checkpoint_root(spark)}/riverbed/token-counts"
+    return count_tokens(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), cache)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """BPE encoding by tree concatenation, and decoding.
 
-No merge ever crosses white space, so a text is a row of unsplit runs. A short
-run is encoded at once, and runs that repeat are encoded once per worker. A
-long run is halved again and again; all its pieces are encoded in one parallel
-batch, and neighbours are put together by re-encoding a window around their
-joint. The window grows until its outermost tokens on both sides are those the
-pieces had before: from there on the pieces' tokens are those of the whole run,
-because a BPE encoding is right if every pair of adjacent tokens is.
+A text is halved again and again, wherever the middle falls. The pieces are
+encoded on their own, and neighbours are put together by re-encoding a window
+around their joint. The window grows until its outermost tokens on both sides
+are those that the pieces had before: from there on the pieces' tokens are
+those of the whole text, because a BPE encoding is right if every pair of
+adjacent tokens is. Pieces of ordinary texts come from the words that a worker
+has encoded before; those of very long texts are encoded in parallel threads.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import hashlib
 import os
 import re
 import struct
-import unicodedata
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: Runs that one worker keeps encoded before it starts anew (about 200 bytes each), unless told otherwise.
 MEMORY = 800_000
+#: Characters from which on a text is encoded in threads, and is too long for its words to be kept.
+LONG, THREADS = 1 << 20, 4
 _LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
 _WORD = re.compile(f"[{_LETTERS}]+")
 #: A mark between a letter and white space: the rules part it from the word, so it may stand alone.
@@ -36,12 +38,13 @@ class TreeEncoder:
     """Encodes whole texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     ``path`` names a tokenizer file of the tokenizers library whose rules split
-    at white space and drop it. ``piece_chars`` is the longest run that is
-    encoded in one go, ``memory`` the number of runs kept encoded. Ids are returned as little-endian unsigned integers of
-    32 bits, one behind the other.
+    at white space and drop it. ``piece_chars`` is the longest piece that is
+    encoded in one go, ``memory`` the number of runs without white space that
+    are kept encoded. Ids are returned as little-endian unsigned integers of 32
+    bits, one behind the other.
     """
 
-    def __init__(self, path: str, piece_chars: int = 256, memory: int = MEMORY):
+    def __init__(self, path: str, piece_chars: int = 1024, memory: int = MEMORY):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -49,90 +52,85 @@ class TreeEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.piece_chars, self.memory = piece_chars, memory
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.surface = [self.tokenizer.decode([i], skip_special_tokens=False) for i in range(size)]
         normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(c))[0][0] for c in _LETTERS}
         same = normal("Aa") == normal("aa")  # only rules that ignore case let it go before them
         self.lower = bytes(i + 32 * (same and 65 <= i <= 90) for i in range(256))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = {*special, *(s.encode().translate(self.lower).decode() for s in special)}
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text; a null counts as an empty text."""
+        """Ids of every text, run by run; a null counts as an empty text. Long runs and very long texts go by halves."""
         known = self._known
         if len(known) > self.memory:
             known.clear()
-        split = [self._runs(text or "") for text in texts]
+        whole = {i: self.encode_text(text) for i, text in enumerate(texts) if text and len(text) > LONG}
+        split = [self._runs("" if i in whole else text or "") for i, text in enumerate(texts)]
         found = [list(map(known.get, runs)) for runs in split]
         gaps = [[i for i, ids in enumerate(parts) if ids is None] for parts in found]
-        rest = []
+        long, rest = {}, []
         for run in {runs[i] for runs, gap in zip(split, gaps) for i in gap}:
             if len(run) > self.piece_chars:
-                known[run] = np.array(self.encode_run(run), "<u4").tobytes()
+                long[run] = self.encode_text(run)
             elif _WORD.fullmatch(run):  # the rules change Latin letters one by one and never part them
                 ids = [t.id for t in self.tokenizer.model.tokenize(run.translate(self.letters))]
                 known[run] = struct.pack(f"<{len(ids)}I", *ids)
             else:
                 rest.append(run)
-        for run, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else []):
-            known[run] = np.array(encoded.ids, "<u4").tobytes()
+        known.update(zip(rest, self._library(rest)))
         for runs, parts, gap in zip(split, found, gaps):
             for i in gap:
-                parts[i] = known[runs[i]]
-        return [b"".join(parts) for parts in found]
+                parts[i] = long[runs[i]] if runs[i] in long else known[runs[i]]
+        return [whole[i] if i in whole else b"".join(parts) for i, parts in enumerate(found)]
+
+    def _library(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
 
     def _runs(self, text: str) -> list[str]:
         """The text's unsplit runs, in a form that repeats as often as it can and has the same ids."""
         text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
-        if not any(s in text for s in self.special):
-            if text.isascii() or not _COMBINING.search(text):  # else a small letter might join the mark behind it
-                text = text.encode("utf-8", "surrogatepass").translate(self.lower).decode("utf-8", "surrogatepass")
-            text = _MARKS.sub(r" \1", text)
+        plain = text
+        if text.isascii() or not _COMBINING.search(text):  # else a small letter might join the mark behind it
+            plain = text.encode("utf-8", "surrogatepass").translate(self.lower).decode("utf-8", "surrogatepass")
+        if not any(s in plain for s in self.special):  # small letters may spell a special token, too
+            text = _MARKS.sub(r" \1", plain)
         return text.split(" ")
 
-    def encode_run(self, run: str) -> list[int]:
-        """Ids of one long run without white space, by halves."""
-        normal = self.tokenizer.normalizer.normalize_str(run) if self.tokenizer.normalizer else run
-        if any(s in run for s in self.special) or self.tokenizer.normalizer and \
-                self.tokenizer.normalizer.normalize_str(normal) != normal:
-            return self.tokenizer.encode(run, add_special_tokens=False).ids
-        cuts = [0, *self._cuts(normal, 0, len(normal)), len(normal)]
-        pieces = [normal[a:b] for a, b in zip(cuts, cuts[1:])]
-        parts = [(found.ids, [(at + a, at + b) for a, b in found.offsets])
-                 for at, found in zip(cuts, self.tokenizer.encode_batch(pieces, add_special_tokens=False))]
+    def encode_text(self, text: str) -> bytes:
+        """Ids of one text, by halves."""
+        n = 1
+        while len(text) > n * self.piece_chars:
+            n *= 2
+        cuts = [len(text) * i // n for i in range(n + 1)]
+        pieces = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        if len(text) > LONG:
+            with ThreadPoolExecutor(THREADS) as pool:
+                batches = pool.map(self._library, (pieces[i:i + 64] for i in range(0, n, 64)))
+                encoded = [ids for batch in batches for ids in batch]
+        else:
+            encoded = self.encode(pieces)
+        parts = list(zip(cuts, cuts[1:], encoded))
         while len(parts) > 1:  # neighbours in the tree, level by level
-            parts = [self._join(normal, *parts[i:i + 2]) if i + 1 < len(parts) else parts[i]
-                     for i in range(0, len(parts), 2)]
-        return parts[0][0]
-
-    def _cuts(self, text: str, start: int, end: int) -> list[int]:
-        if end - start <= self.piece_chars:
-            return []
-        middle = (start + end) // 2
-        while middle < end and unicodedata.combining(text[middle]):
-            middle += 1
-        if middle == end:
-            return []
-        return [*self._cuts(text, start, middle), middle, *self._cuts(text, middle, end)]
+            parts = [self._join(text, *parts[i:i + 2]) for i in range(0, len(parts), 2)]
+        return parts[0][2]
 
     def _join(self, text: str, left: tuple, right: tuple) -> tuple:
-        (a_ids, a_at), (b_ids, b_at) = left, right
-        if not a_ids or not b_ids:
-            return (a_ids or b_ids, a_at or b_at)
-        width = 2
+        """One part from two neighbours, each ``(start, end, ids)``."""
+        (start, cut, before), (_, end, after) = left, right
+        width = 12
         while True:
-            i, j = max(0, len(a_ids) - width), min(len(b_ids), width)
-            # a window may not begin or end inside a character that several tokens share
-            while i and a_at[i][0] < a_at[i - 1][1]:
-                i -= 1
-            while j < len(b_ids) and b_at[j][0] < b_at[j - 1][1]:
-                j += 1
-            start = a_at[i][0] if i else a_at[0][0]
-            found = self.tokenizer.encode(text[start:b_at[j - 1][1]], add_special_tokens=False)
-            if found.ids and (not i or found.ids[0] == a_ids[i]) and (j == len(b_ids) or found.ids[-1] == b_ids[j - 1]):
-                return (a_ids[:i] + found.ids + b_ids[j:],
-                        a_at[:i] + [(start + x, start + y) for x, y in found.offsets] + b_at[j:])
+            low, high = max(start, cut - width), min(end, cut + width)
+            if low > start:  # words settle sooner when whole
+                low = text.find(" ", low, cut) + 1 or low
+            if high < end:
+                high = max(text.rfind(" ", cut, high), cut) if " " in text[cut:high] else high
+            a, both, b = self._library([text[low:cut], text[low:high], text[cut:high]])
+            if ((low == start or a and before.endswith(a) and both[:4] == a[:4])
+                    and (high == end or b and after.startswith(b) and both[-4:] == b[-4:])):
+                return start, end, before[:len(before) - len(a)] + both + after[len(b):]
             width *= 2
 
     def decode(self, ids: bytes) -> str:
@@ -144,12 +142,12 @@ class TreeEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, piece_chars: int = 256, memory: int = MEMORY) -> TreeEncoder:
+def encoder(path: str, piece_chars: int = 1024, memory: int = MEMORY) -> TreeEncoder:
     """One encoder per worker process and file."""
     return TreeEncoder(path, piece_chars, memory)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = 256) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, piece_chars: int = 1024) -> DataFrame:
     """``(doc_id, ids)`` for every row; ``ids`` is binary, 32 bits a token, little-endian.
 
     A null or empty text has no tokens. Repeated rows stay, and columns other
@@ -189,7 +187,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, memory: int = 100_0
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                ids = tokens.encode(part["text"].to_pylist())
+                ids = [tokens.encode_text(text or "") for text in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                      pa.array(map(tokens.decode, ids), pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
@@ -197,7 +195,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, memory: int = 100_0
         run, "doc_id long, n_tokens long, ids binary, text string")
 
 
-def round_trip_digests(docs: DataFrame, tokenizer_path: str, piece_chars: int = 256) -> DataFrame:
+def round_trip_digests(docs: DataFrame, tokenizer_path: str, piece_chars: int = 1024) -> DataFrame:
     """Encode and decode every text and return ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``.
 
     Both digests are lower-case hex, of the ids as 32-bit little-endian integers
@@ -209,7 +207,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str, piece_chars: int =
         for batch in batches:
             n, of_ids, of_text = [], [], []
             for text in batch["text"]:
-                ids = tokens.encode([text.as_py()])[0]
+                ids = tokens.encode_text(text.as_py() or "")
                 n.append(len(ids) // 4)
                 of_ids.append(hashlib.sha256(ids).hexdigest())
                 of_text.append(hashlib.sha256(tokens.decode(ids).encode()).hexdigest())

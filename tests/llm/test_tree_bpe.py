@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from riverbed.llm.tree_bpe import TreeEncoder, decode_documents, encode_document
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ["", None, "  \t\n ", "The cat's 12 hats, aren't they?", "é é İstanbul ẞ \x1c x\x85y  z", "a" * 999 + "b",
-         "<|endoftext|> x<|startoftext|>y" + "q" * 300, "́x ​", "日本語" * 200, "the" * 500 + "'s" * 300, "🙂" * 150]
+         "<|ENDOFTEXT|> <|endoftext|> x<|startoftext|>y" + "q" * 300, "́x ​", "日本語" * 200, "the" * 500 + "'s" * 300, "🙂" * 150]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,31 @@ def test_known_texts(tokens):
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.sampled_from("aaabthein'slrd1,!é́ß中🙂"), min_size=9, max_size=120))
 def test_halved_runs_equal_the_whole(tokens, run):
-    assert tokens.encode_run(run) == library(tokens, run)
+    assert np.frombuffer(tokens.encode_text(run), "<u4").tolist() == library(tokens, run)
+
+
+@settings(max_examples=600, deadline=None)
+@given(st.lists(st.sampled_from(["the", "hats", "'s", "'", "!!", " ", "  ", "\n", "é", "e\u0301", "\u0323", "\u1112", "\u1161", "12", "中",
+                                 "<|endoftext|>", "<|ENDOFTEXT|>", "internationally", ".", "\x1c", "\x85"]), max_size=40).map("".join))
+def test_halved_texts_equal_the_whole(tokens, text):
+    assert np.frombuffer(tokens.encode_text(text), "<u4").tolist() == library(tokens, text)
+
+
+def test_ordinary_documents_are_joined_from_halves(data_root, monkeypatch):
+    joints, join = [], TreeEncoder._join
+    monkeypatch.setattr(TreeEncoder, "_join", lambda self, text, left, right: joints.append(left[1]) or join(self, text, left, right))
+    whole = TreeEncoder(PATH)
+    texts = pq.read_table(os.path.join(data_root, "sf0.01", "documents.parquet"), columns=["text"])["text"].to_pylist()
+    for text in texts:
+        assert np.frombuffer(whole.encode_text(text or ""), "<u4").tolist() == library(whole, text)
+    assert len(joints) > len(texts) / 2
+
+
+def test_very_long_text_in_threads(tokens, monkeypatch):
+    monkeypatch.setattr("riverbed.llm.tree_bpe.LONG", 5_000)
+    text = "Some words, " * 300 + "abcdefgh" * 900 + " the end's near" * 200
+    assert np.frombuffer(tokens.encode_text(text), "<u4").tolist() == library(tokens, text)
+    assert tokens.encode([text, "x"]) == [tokens.encode_text(text), tokens.encode_text("x")]
 
 
 @settings(max_examples=200, deadline=None)
