@@ -3,9 +3,10 @@
 A sample is split in halves until every part is small; the parts' centres name
 the posting lists, so lists are of about equal size. Centres sit in a small
 in-memory graph that every task holds and walks to find the lists near a
-vector. A vector near a boundary is stored in each list that is almost as near
-as its nearest one. A query reads the lists whose centre is within a ratio of
-its nearest centre's distance. Long lists are cut into pages and their queries
+vector. A vector near a boundary is also stored in lists that are almost as
+near as its nearest one, unless their centres lie close together. A query reads
+the lists whose centre is within a ratio of its nearest centre's distance: a
+few where vectors form clusters, a fixed share where they hardly do. Long lists are cut into pages and their queries
 into groups, each pair of which is a task's work.
 """
 
@@ -20,12 +21,12 @@ from pyspark.sql import Window as W
 from riverbed.llm.staging import staged
 
 #: Vectors that the centres are fitted on, at most, and vectors wanted in a list before replication.
-SAMPLE, LIST_SIZE = 16_000, 400
+SAMPLE, LIST_SIZE = 16_000, 100
 #: Most lists a vector is stored in, and how much farther than the nearest one they may be.
 REPLICAS, BOUNDARY = 4, 1.3
-#: A query reads lists up to so many times as far as the nearest one, among this share of all lists, and at
-#: least so many: next to a centre, the ratio alone would leave a single list, which may be short.
-RATIO, SHARE, LEAST = 1.25, 0.35, 8
+#: A query reads lists up to so many times as far as the nearest one, and at most this share of all lists and so
+#: many more. It reads the least number in any case: next to a centre, the ratio alone would leave a single list.
+RATIO, SHARE, MORE, LEAST = 1.35, 0.13, 10, 4
 #: Neighbours of a centre in the graph; vectors and queries that meet in one cell.
 DEGREE, PAGE = 24, 4096
 
@@ -98,18 +99,34 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def _listed(index, width: int | None, ratio: float, least: int, most: int | None):
-    """A row for every list that a vector belongs to or reads."""
+def lists_to_store(vectors: np.ndarray, centres: np.ndarray, graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists near each unit vector, and which of them it is stored in."""
+    lists, far = near_centres(vectors, centres, graph, 4 * REPLICAS)
+    keep = np.zeros(lists.shape, bool)
+    keep[:, 0] = True
+    for k in range(1, lists.shape[1]):
+        apart = 2 - 2 * np.einsum("nkd,nd->nk", centres[lists[:, :k]], centres[lists[:, k]])
+        covered = (keep[:, :k] & (apart < far[:, k:k + 1] ** 2)).any(1)  # a query near this centre reads the other one, too
+        keep[:, k] = (far[:, k] <= BOUNDARY * far[:, 0]) & (keep.sum(1) < REPLICAS) & ~covered
+    return lists, keep
+
+
+def lists_to_read(vectors: np.ndarray, centres: np.ndarray, graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists near each unit query, and which of them it reads."""
+    lists, far = near_centres(vectors, centres, graph, int(SHARE * len(centres)) + MORE)
+    keep = far <= RATIO * far[:, :1] + 1e-12
+    keep[:, :LEAST] = True
+    return lists, keep
+
+
+def _listed(index, choose):
+    """A row for every list that ``choose`` gives a vector."""
     def run(batches):
         centres, graph = index.value
-        wide = width or max(32, int(SHARE * len(centres)))
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                lists, far = near_centres(_unit(_matrix(part["vector"])), centres, graph, wide)
-                keep = far <= ratio * far[:, :1] + 1e-12
-                keep[:, :least] = True
-                keep[:, most or len(centres):] = False
+                lists, keep = choose(_unit(_matrix(part["vector"])), centres, graph)
                 row, k = np.nonzero(keep)
                 yield pa.RecordBatch.from_arrays([pa.array(lists[row, k].astype(np.int32)), *(c.take(pa.array(row)) for c in part.columns)],
                                                  names=["list", *part.schema.names])
@@ -167,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     asked = usable(queries).where(F.size("vector") == size)
 
     chosen = good.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int(0.9 * SAMPLE / n * (1 << 20)) + 1) if n > SAMPLE else good
-    n_lists = min(-(-n // LIST_SIZE), SAMPLE // 16)
+    n_lists = min(-(-n // LIST_SIZE), SAMPLE // 8)  # of a larger table, lists are longer
 
     def fit(batches):
         sample = np.unique(_unit(np.concatenate([_matrix(b["vector"]) for b in batches if len(b)])), axis=0)
@@ -177,8 +194,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     index = spark.sparkContext.broadcast((centres, centre_graph(centres)))
 
     schema = "list int, vec_id long, vector array<double>"
-    stored = staged(good.mapInArrow(_listed(index, 4 * REPLICAS, BOUNDARY, 1, REPLICAS), schema), "lists")
-    read = staged(asked.mapInArrow(_listed(index, None, RATIO, LEAST, None), schema), "reads")
+    stored = staged(good.mapInArrow(_listed(index, lists_to_store), schema), "lists")
+    read = staged(asked.mapInArrow(_listed(index, lists_to_read), schema), "reads")
     pages = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PAGE).cast("int").alias(name))
     cut = pages(stored, "pages").join(pages(read, "groups"), "list")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

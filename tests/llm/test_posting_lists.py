@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from riverbed.llm.posting_lists import nearest_neighbours
+from riverbed.llm.posting_lists import SAMPLE, balanced_centres, centre_graph, lists_to_read, lists_to_store, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, list string"
 
@@ -35,3 +35,25 @@ def test_odd_vectors(spark):
     got = nearest_neighbours(table, table.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(0, 1, 1), (0, 2, 50), (0, 3, 8), (50, 1, 0), (50, 2, 1), (50, 3, 8)]
     assert nearest_neighbours(table.limit(0), table).collect() == nearest_neighbours(table, table.limit(0)).collect() == []
+
+
+def test_work_per_query():
+    """Of 50,000 vectors in clusters, a query is compared with less than a tenth and finds nine in ten of its nearest."""
+    rng, n = np.random.default_rng(5), 50_000
+    x = rng.normal(size=(400, 48))[rng.integers(0, 400, n)] + rng.normal(size=(n, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centres = balanced_centres(x[:SAMPLE], n // 100)
+    index = centres, centre_graph(centres)
+    held = [[] for _ in centres]
+    for at in range(0, n, 1000):
+        lists, keep = lists_to_store(x[at:at + 1000], *index)
+        for row, k in zip(*np.nonzero(keep)):
+            held[lists[row, k]].append(at + row)
+    asked = np.arange(0, n, 250)
+    compared = hits = 0
+    for q, lists, keep in zip(asked, *lists_to_read(x[asked], *index)):
+        read = np.concatenate([held[k] for k in lists[keep]]).astype(int)
+        compared += len(read)
+        hits += len(set(read) & set(np.argsort(-(x @ x[q]))[1:6]))
+    assert compared / len(asked) < n / 10
+    assert hits / 5 / len(asked) >= 0.9

@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from riverbed import fs
+from riverbed.llm.queries import document_token_counts
 from riverbed.llm.token_counts import count_tokens
-from riverbed.session import scratch_dir
+from riverbed.session import checkpoint_root, scratch_dir
 
 TEXTS = ["one two", None, "", "one two", "<s> é\n\n  x" * 900, "new text", "</s>"]
 
@@ -30,3 +32,11 @@ def test_counts_and_cache(spark, name):
         assert got[i].n_tokens == count(t or "") and got[i].n_bytes == len((t or "").encode())
         assert got[i].over_limit == (count(t or "") > 4096)
     assert spark.read.parquet(cache).count() == len({t or "" for t in TEXTS})
+
+
+def test_second_run_appends_nothing(spark, data_root):
+    folder, cache = os.path.join(data_root, "sf0.001"), f"{checkpoint_root(spark)}/riverbed/token-counts"
+    first = {tuple(r) for r in document_token_counts(spark, folder).collect()}
+    files = [f for f in fs.file_sizes(spark, cache) if f.endswith(".parquet")]
+    assert files and {tuple(r) for r in document_token_counts(spark, folder).collect()} == first
+    assert [f for f in fs.file_sizes(spark, cache) if f.endswith(".parquet")] == files
