@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from riverbed.llm.components import connected_components
 from riverbed.llm.filters import hash_filter, may_hold
 from riverbed.llm.hashing import LOWER, NOT_SPACE, mix, run_hashes, span_hashes, text_blocks, word_spans
-from riverbed.llm.staging import discard, staged
+from riverbed.llm.staging import returning_memory, staged
 
 #: Hashes in a signature, sorted orders over them, and hashes compared in each order.
 N_HASHES, N_ORDERS, DEPTH = 96, 24, 6
@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
-    rows = staged(docs.mapInArrow(_signatures(size), "doc_id long, text_key long, n_shingles long, set_id binary, signature binary"),
+    rows = staged(docs.mapInArrow(returning_memory(_signatures(size)), "doc_id long, text_key long, n_shingles long, set_id binary, signature binary"),
                   "signatures")
     name = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("at"), "doc_id", "text_key")
     classes = staged(rows.where("set_id is not null").groupBy("set_id").agg(

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.llm.staging import returning_memory
+
 
 class Span(NamedTuple):
     """A match, in code points with an exclusive end."""
@@ -198,7 +200,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 500)
                 texts = [mask(t, find_spans(t)) for t in part["text"].to_pylist()]
                 yield part.set_column(text_at, "text", pa.array(texts, part.schema.field("text").type))
-    masked = docs.mapInArrow(run, docs.schema)
+    masked = docs.mapInArrow(returning_memory(run), docs.schema)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)

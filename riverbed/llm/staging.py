@@ -1,7 +1,10 @@
-"""Intermediate tables in the folder that the whole cluster shares."""
+"""Intermediate tables in the folder that the whole cluster shares, and workers that hand back memory."""
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riverbed import fs
@@ -25,3 +28,18 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 def discard(df: DataFrame) -> None:
     """Remove the files of a table that :func:`staged` wrote in this run and no later step reads."""
     fs.delete(df.sparkSession, df.staged_path)
+
+
+def returning_memory(run):
+    """``run`` for ``mapInArrow``, after which the worker hands its freed memory back to the system.
+
+    Workers stay for later tasks, and their allocators keep what was freed: a
+    hundred megabytes and more in each, which the executor then lacks.
+    """
+    def wrapped(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+    return wrapped

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.filters import hash_filter, may_hold
 from riverbed.llm.hashing import ALPHANUMERIC, run_hashes, span_hashes, text_blocks, word_spans
-from riverbed.llm.staging import staged
+from riverbed.llm.staging import returning_memory, staged
 
 
 def tiled_words(item: list[int], text: list[int], least: int) -> int:
@@ -150,7 +150,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, least: int = 5, coverage: fl
     items = staged(items.mapInArrow(_item_words, "item_id long, item binary"), "items")
     seeds = staged(items.mapInArrow(_item_seeds(least), "item_id long, seed long").distinct(), "seeds")
     wanted = hash_filter(seeds.select("seed").distinct(), "seed")
-    hits = staged(docs.mapInArrow(_seeded(least, wanted), "doc_id long, text_key long, words binary, seeds array<long>"), "seeded")
+    hits = staged(docs.mapInArrow(returning_memory(_seeded(least, wanted)), "doc_id long, text_key long, words binary, seeds array<long>"), "seeded")
     # texts with the same shared words are compared once, however many documents hold them
     hits = hits.withColumn("words_key", F.sha2("words", 256))
     texts = hits.groupBy("words_key").agg(F.first("words").alias("words"), F.first("seeds").alias("seeds"))

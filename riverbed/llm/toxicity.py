@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.hashing import ALPHANUMERIC, mix, text_blocks
 from riverbed.llm.labels import held_out, training_labels, training_texts
-from riverbed.llm.staging import staged
+from riverbed.llm.staging import returning_memory, staged
 
 #: Lengths of n-grams in UTF-8 bytes, and buckets that they are hashed to.
 LENGTHS, BUCKETS = (5, 6, 7, 8), 1 << 22
@@ -183,4 +183,4 @@ def without_toxic(docs: DataFrame, model: Broadcast, threshold: float = 0.3) ->
         table = _weight_table(model.value)
         for batch in batches:
             yield batch.filter(pa.array(_scores(batch["text"], *table) < threshold))
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(returning_memory(run), docs.schema)

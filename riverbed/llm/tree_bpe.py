@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.llm.staging import returning_memory
+
 #: Runs that one worker keeps encoded before it starts anew (about 200 bytes each), unless told otherwise.
 MEMORY = 800_000
 #: Characters from which on a text is encoded in threads, and is too long for its words to be kept.
@@ -192,7 +194,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, memory: int = 100_0
                     [part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                      pa.array(map(tokens.decode, ids), pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids binary, text string")
+        returning_memory(run), "doc_id long, n_tokens long, ids binary, text string")
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str, piece_chars: int = 1024) -> DataFrame:
