@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import decode_utf8, floor_to, hour_start
 from riverbed.operators import lateness
+from riverbed.operators.concurrency import hourly_peak
+from riverbed.operators.gaps import missing_runs
 from riverbed.operators.payloads import TIMED_TOPICS, decode_messages as decode_op
 from riverbed.operators.payloads import payload_reason, timed_payloads
 from riverbed.plans.common import load, timed_payload_sql
@@ -312,3 +314,42 @@ FROM (SELECT topic, "partition", "offset",
              make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour_start, count(*) AS n
       FROM broker_messages GROUP BY ALL)
 GROUP BY 1, 2"""
+
+
+def broker_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets that a topic's partition lacks between its first and last, with the broker times around them.
+
+    Shows which records were lost and when; offsets that were delivered again change nothing.
+    """
+    return missing_runs(_messages(spark, data_dir), ["topic", "partition"], "offset", "timestamp")
+
+
+BROKER_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", o + 1 AS first_missing, next_o - 1 AS last_missing, next_o - o - 1 AS n_missing,
+       t AS time_before, next_t AS time_after
+FROM (SELECT *, lead(o) OVER w AS next_o, lead(t) OVER w AS next_t
+      FROM (SELECT topic, "partition", "offset" AS o, min("timestamp") AS t FROM broker_messages
+            WHERE "offset" IS NOT NULL GROUP BY ALL)
+      WINDOW w AS (PARTITION BY topic, "partition" ORDER BY o))
+WHERE next_o > o + 1"""
+
+
+def producer_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour, the most producers in a session at one moment, and when that was first so.
+
+    Tells how many consumers the busiest moment needs. Sessions are those of
+    :func:`producer_activity_sessions`, without their end.
+    """
+    sessions = producer_activity_sessions(spark, data_dir)
+    return hourly_peak(sessions, "session_start", "session_end").withColumnRenamed("peak", "peak_sessions")
+
+
+# Counts the open sessions at every session start and every full hour.
+PRODUCER_PEAK_CONCURRENCY_SQL = f"""
+WITH s AS (SELECT epoch_us(session_start) AS a, epoch_us(session_end) AS b FROM ({PRODUCER_ACTIVITY_SESSIONS_SQL})),
+m AS (SELECT DISTINCT a AS t FROM s
+      UNION SELECT DISTINCT unnest(range(a // 3600000000 + 1, (b - 1) // 3600000000 + 1)) * 3600000000 FROM s),
+n AS (SELECT t, count(*) AS n FROM m JOIN s ON s.a <= t AND t < s.b GROUP BY t)
+SELECT make_timestamp(t // 3600000000 * 3600000000) AS hour_start, max(n) AS peak_sessions,
+       make_timestamp(arg_min(t, (-n, t))) AS peak_time
+FROM n GROUP BY 1"""

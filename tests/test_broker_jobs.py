@@ -26,6 +26,8 @@ CASES = [
     (broker.producer_activity_sessions, broker.PRODUCER_ACTIVITY_SESSIONS_SQL),
     (broker.payload_lateness_by_key, broker.PAYLOAD_LATENESS_BY_KEY_SQL),
     (broker.redeliveries_per_topic_hour, broker.REDELIVERIES_PER_TOPIC_HOUR_SQL),
+    (broker.broker_offset_gaps, broker.BROKER_OFFSET_GAPS_SQL),
+    (broker.producer_peak_concurrency, broker.PRODUCER_PEAK_CONCURRENCY_SQL),
 ]
 
 
