@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -64,7 +64,13 @@ def running_max_map(df: DataFrame, key: str = "deviceType", sub: str = "device",
         timeoutConf=timeout)
 
 
-def overdue_alerts(df: DataFrame, threshold: float = 10.0, patience: str = "6 hours", delay: str = "0 seconds") -> DataFrame:
+def _shard(key: str, shards: int) -> Column:
+    """The shard of a key. State kept per shard costs a call of Python for many keys at once, not for each."""
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard")
+
+
+def overdue_alerts(df: DataFrame, threshold: float = 10.0, patience: str = "6 hours", delay: str = "0 seconds",
+                   shards: int = 128) -> DataFrame:
     """Alerts that have stayed open for ``patience``, each emitted once event time has passed that moment.
 
     ``df`` is a stream of ``(device, signal, time)``. An alert starts when a
@@ -74,55 +80,76 @@ def overdue_alerts(df: DataFrame, threshold: float = 10.0, patience: str = "6 ho
     ``device``, ``start_time``, ``escalated_at``, ``last_high_time`` and
     ``peak_signal`` up to then.
 
-    The state holds a device's open alert, and its readings since the watermark,
-    one per time: readings may arrive in any order within ``delay``.
+    The devices are dealt to ``shards``, a number that must stay the same for the
+    life of a checkpoint. The state holds a shard's open alerts, and its
+    readings since the watermark, one per device and time: readings may arrive
+    in any order within ``delay``.
     """
     patience_us = interval_micros(patience)
 
     def follow(key, chunks, state):
+        import pickle
+
+        import numpy as np
         import pandas as pd
 
-        start, last, peak, reported, times, peaks = state.get if state.exists else (None, None, None, False, [], [])
-        waiting = dict(zip(times, peaks))
+        # An open alert is a row too: its last high time and peak so far, with the time it started.
+        parts = [pd.DataFrame(pickle.loads(state.get[0]))] if state.exists else []
         if not state.hasTimedOut:
-            for pdf in chunks:
-                for t, signal in pdf.groupby("t")["signal"].max().items():
-                    waiting[t] = max(signal, waiting.get(t, signal))
+            parts += [pdf[["device", "t", "signal"]].assign(start=pdf["t"], reported=False) for pdf in chunks]
+        rows = pd.concat(parts, ignore_index=True)
         passed_ms = state.getCurrentWatermarkMs()
         passed = passed_ms * 1000
-        out = []
-
-        def report_before(t):
-            nonlocal reported
-            if start is not None and not reported and start + patience_us < t:
-                out.append((key[0], start, start + patience_us, last, peak))
-                reported = True
-
-        for t in sorted(x for x in waiting if x <= passed):  # no reading of these times can still arrive
-            signal = waiting.pop(t)
-            report_before(t)
-            if signal <= threshold:
-                start, reported = None, False
-            elif start is None:
-                start, last, peak = t, t, signal
-            else:
-                last, peak = t, max(peak, signal)
-        report_before(passed)
-        due = [*waiting, *([start + patience_us] if start is not None and not reported else [])]
-        if due or start is not None:
-            state.update((start, last, peak, reported, list(waiting), list(waiting.values())))
-            if due:
-                state.setTimeoutTimestamp(max(min(due) // 1000, passed_ms + 1))
+
+        device, names = pd.factorize(rows["device"], use_na_sentinel=False)
+        order = np.lexsort((rows["t"], device))
+        device, t = device[order], rows["t"].to_numpy()[order]
+        one = np.flatnonzero(np.r_[True, (device[1:] != device[:-1]) | (t[1:] != t[:-1])])
+        signal = np.maximum.reduceat(rows["signal"].to_numpy()[order], one)
+        start = np.minimum.reduceat(rows["start"].to_numpy()[order], one)
+        reported = np.logical_or.reduceat(rows["reported"].to_numpy(dtype=bool)[order], one)
+        device, t = device[one], t[one]
+        later = t > passed  # readings of these times can still arrive
+        waiting = [x[later] for x in (device, t, signal, start, reported)]
+        device, t, signal, start, reported = (x[~later] for x in (device, t, signal, start, reported))
+
+        # Runs of high and of other times; a high one is an alert, which the device's next time clears.
+        high = signal > threshold
+        turn = np.ones(len(t), dtype=bool)
+        turn[1:] = (device[1:] != device[:-1]) | (high[1:] != high[:-1])
+        first = np.flatnonzero(turn)
+        last = np.r_[first[1:], len(t)][:len(first)] - 1
+        after = np.minimum(last + 1, len(t) - 1)
+        cleared = (after > last) & (device[after] == device[last])
+        escalated = start[first] + patience_us
+        overdue = high[first] & ~reported[first] & (escalated < np.where(cleared, t[after], passed))
+        found = []
+        if overdue.any():
+            until = t <= np.repeat(escalated, last - first + 1)
+            seen = first + np.add.reduceat(until.astype("int64"), first) - 1
+            peak = np.maximum.reduceat(np.where(until, signal, -np.inf), first)
+            found.append(pd.DataFrame({"device": names.take(device[first[overdue]]), "start": start[first[overdue]],
+                                       "escalated": escalated[overdue], "last": t[seen[overdue]], "peak": peak[overdue]}))
+
+        still = high[first] & ~cleared
+        told = (reported[first] | overdue)[still]
+        peaks = np.maximum.reduceat(signal, first)[still] if len(first) else signal
+        alerts = [device[last[still]], t[last[still]], peaks, start[first[still]], told]
+        kept = [np.concatenate(x) for x in zip(waiting, alerts)]
+        if len(kept[0]):
+            state.update((pickle.dumps({"device": np.asarray(names.take(kept[0])), **dict(zip(["t", "signal", "start", "reported"], kept[1:]))}),))
+            due = np.concatenate([waiting[1], escalated[still][~told]])
+            if len(due):
+                state.setTimeoutTimestamp(max(int(due.min()) // 1000, passed_ms + 1))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(out, columns=["device", "start", "escalated", "last", "peak"]).astype(
-            {"start": "int64", "escalated": "int64", "last": "int64", "peak": "float64"})
+        yield from found
 
     usable = df.where(F.col("signal").isNotNull() & ~F.isnan("signal")).withWatermark("time", delay)
-    found = usable.select("device", "signal", "time", F.unix_micros("time").alias("t")).groupBy("device").applyInPandasWithState(
+    readings = usable.select(_shard("device", shards), "device", "signal", "time", F.unix_micros("time").alias("t"))
+    found = readings.groupBy("shard").applyInPandasWithState(
         follow, outputStructType="device string, start long, escalated long, last long, peak double",
-        stateStructType="start long, last long, peak double, reported boolean, times array<long>, peaks array<double>",
-        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
+        stateStructType="rows binary", outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
     return found.select("device", F.timestamp_micros("start").alias("start_time"), F.timestamp_micros("escalated").alias("escalated_at"),
                         F.timestamp_micros("last").alias("last_high_time"), F.col("peak").alias("peak_signal"))
 
