@@ -1,4 +1,4 @@
-"""Streaming state that stays few rows however many keys the input has."""
+"""Streaming state and micro-batches that stay few however many keys or hours the input has."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 from riverbed.operators.state import overdue_alerts
-from riverbed.streaming.replay import day_batch
+from riverbed.plans import payload_streams
+from riverbed.streaming.replay import Replay, day_batch
 from riverbed.streaming.runs import ReplayRun
+from tests.oracle import duck_rows, spark_rows
 
 DAY = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -42,3 +44,28 @@ def test_alerts_of_many_devices_share_few_state_rows(spark):
     utc = lambda t: t.astimezone(dt.timezone.utc)
     assert want and {(r.device, utc(r.start_time), utc(r.escalated_at), utc(r.last_high_time), r.peak_signal) for r in got} == want
     assert len(got) == len(want) and kept[0] <= 8
+
+
+def _made_up_messages(spark, tmp_path, topic, unit):
+    rng, rows = random.Random(7), []
+    for i in range(800):
+        arrival = rng.randrange(30 * 3600)
+        at = (int(DAY.timestamp()) + arrival) // unit - rng.choice([0, 0, 60, 4000, 90000]) // unit
+        rows.append((f"{at} {rng.choice('abB')}".encode(), topic, 0, i, DAY + dt.timedelta(seconds=arrival)))
+    schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    (tmp_path / "broker_messages.parquet").symlink_to(next((tmp_path / "rows").glob("*.parquet")))
+
+
+def _count_batches(monkeypatch):
+    found, close = [], Replay.close
+    monkeypatch.setattr(Replay, "close", lambda self: (found.append(len(self.batches)), close(self)))
+    return found
+
+
+def test_corrections_judge_hours_within_longer_batches(spark, tmp_path, monkeypatch):
+    _made_up_messages(spark, tmp_path, "timed-words-min", 60)
+    batches = _count_batches(monkeypatch)
+    got = payload_streams.payload_window_corrections(spark, str(tmp_path))
+    assert spark_rows(got) == duck_rows(str(tmp_path), payload_streams.PAYLOAD_WINDOW_CORRECTIONS_SQL, got.columns)
+    assert got.count() and batches == [2]
