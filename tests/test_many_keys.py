@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from riverbed.operators.state import overdue_alerts
 from riverbed.plans import payload_streams
 from riverbed.streaming.replay import Replay, day_batch
@@ -63,6 +65,15 @@ def _count_batches(monkeypatch):
     return found
 
 
+def test_three_modes_judge_hours_within_longer_batches(spark, tmp_path, monkeypatch):
+    _made_up_messages(spark, tmp_path, "timed-words", 1)
+    batches = _count_batches(monkeypatch)
+    got = payload_streams.payload_counts_three_modes(spark, str(tmp_path))
+    assert spark_rows(got) == duck_rows(str(tmp_path), payload_streams.PAYLOAD_COUNTS_THREE_MODES_SQL, got.columns)
+    n = {r["mode"]: r["n"] for r in got.groupBy("mode").agg(F.sum("count").alias("n")).collect()}
+    assert n["append"] < n["update"] < n["complete"] == 800 and batches == [2]
+
+
 def test_corrections_judge_hours_within_longer_batches(spark, tmp_path, monkeypatch):
     _made_up_messages(spark, tmp_path, "timed-words-min", 60)
     batches = _count_batches(monkeypatch)
