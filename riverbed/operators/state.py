@@ -154,7 +154,7 @@ def overdue_alerts(df: DataFrame, threshold: float = 10.0, patience: str = "6 ho
                         F.timestamp_micros("last").alias("last_high_time"), F.col("peak").alias("peak_signal"))
 
 
-def daily_budget(df: DataFrame, key: str, time: str, budget: int, delay: str = "2 minutes") -> DataFrame:
+def daily_budget(df: DataFrame, key: str, time: str, budget: int, delay: str = "2 minutes", shards: int = 128) -> DataFrame:
     """When each key had used up its daily ``budget`` of distinct events, and how many came later that day.
 
     Two stateful steps in one query: repeated rows are dropped first, then the
@@ -164,39 +164,56 @@ def daily_budget(df: DataFrame, key: str, time: str, budget: int, delay: str = "
 
     Each task first cuts its rows of a key and day to the earliest ``budget``
     times and a count, so a busy key sends few rows. The state keeps as much for
-    a key's last two days; ``delay`` must be below one day.
+    the last two days; ``delay`` must be below one day. Keys are dealt to
+    ``shards``, a number that must stay the same for the life of a checkpoint.
     """
     day_us = 86_400_000_000
 
+    def cut(rows):
+        """The earliest ``budget`` rows of every key and day, the first with the number of all; where each day starts."""
+        import numpy as np
+
+        k, t, n = (rows[c].to_numpy() for c in ("k", "t", "n"))
+        order = np.lexsort((t, k))
+        k, t, n = k[order], t[order], n[order]
+        day = t // day_us
+        first = np.flatnonzero(np.r_[len(k) > 0, (k[1:] != k[:-1]) | (day[1:] != day[:-1])])
+        total = np.add.reduceat(n, first) if len(first) else n
+        size = np.diff(np.r_[first, len(k)])
+        place = np.arange(len(k)) - np.repeat(first, size)
+        n = np.where(place == 0, np.repeat(total, size), 0)
+        kept, size = place < budget, np.minimum(size, budget)
+        return k[kept], t[kept], n[kept], np.cumsum(size) - size, size
+
     def earliest(batches):
         import pandas as pd
 
         for pdf in batches:
-            rows = [(k, day, sorted(times)[:budget], len(times)) for (k, day), times in pdf.groupby(["k", pdf["t"] // day_us])["t"]]
-            yield pd.DataFrame(rows, columns=["k", "day", "times", "n"])
+            k, t, n, _, _ = cut(pdf)
+            yield pd.DataFrame({"shard": k % shards, "k": k, "t": t, "n": n})
 
-    def count(k, chunks, state):
+    def count(_, chunks, state):
+        import pickle
+
+        import numpy as np
         import pandas as pd
 
-        days = {day: (list(times), n) for day, times, n in zip(*state.get)} if state.exists else {}
-        changed = set()
-        for pdf in chunks:
-            for day, times, n in zip(pdf["day"], pdf["times"], pdf["n"]):
-                day = int(day)  # state takes plain numbers only
-                first, before = days.get(day, ([], 0))
-                days[day] = (sorted([*first, *map(int, times)])[:budget], before + int(n))
-                changed.add(day)
-        days = {day: days[day] for day in days if day >= max(days) - 1}
-        state.update((list(days), [times for times, _ in days.values()], [n for _, n in days.values()]))
-        out = [(k[0], day, days[day][0][-1], days[day][1] - budget) for day in changed & set(days) if days[day][1] >= budget]
-        yield pd.DataFrame(out, columns=["k", "day", "at", "over"]).astype("int64")
+        before = pd.DataFrame(pickle.loads(state.get[0])) if state.exists else pd.DataFrame({c: np.array([], "int64") for c in "ktn"})
+        k, t, n, first, size = cut(pd.concat([before, *[pdf[["k", "t", "n"]] for pdf in chunks]], ignore_index=True))
+        day = t // day_us
+        # a day's count grows with every new row, so days without one still have the count they had
+        counted = before[before["n"] > 0]
+        was = pd.Series(counted["n"].to_numpy(), index=pd.MultiIndex.from_arrays([counted["k"], counted["t"] // day_us]))
+        old = was.reindex(pd.MultiIndex.from_arrays([k[first], day[first]]), fill_value=0).to_numpy()
+        told = (size == budget) & (n[first] > old)
+        recent = day >= day.max(initial=0) - 1
+        state.update((pickle.dumps({"k": k[recent], "t": t[recent], "n": n[recent]}),))
+        yield pd.DataFrame({"k": k[first[told]], "day": day[first[told]], "at": t[first[told] + budget - 1], "over": n[first[told]] - budget})
 
     distinct = df.where(F.col(key).isNotNull()).withWatermark(time, delay).dropDuplicates([time, key])
-    rows = distinct.select(F.col(key).cast("long").alias("k"), F.unix_micros(time).alias("t"))
-    cut = rows.mapInPandas(earliest, "k long, day long, times array<long>, n long")
-    counted = cut.groupBy("k").applyInPandasWithState(
-        count, outputStructType="k long, day long, at long, over long",
-        stateStructType="days array<long>, times array<array<long>>, counts array<long>",
+    rows = distinct.select(F.col(key).cast("long").alias("k"), F.unix_micros(time).alias("t"), F.lit(1).cast("long").alias("n"))
+    counted = rows.mapInPandas(earliest, "shard long, k long, t long, n long").groupBy("shard").applyInPandasWithState(
+        count, outputStructType="k long, day long, at long, over long", stateStructType="rows binary",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
     return counted.select(F.col("k").alias(key), F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
                           F.timestamp_micros("at").alias("exhausted_at"), F.col("over").alias("over_delivered"))

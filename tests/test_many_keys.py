@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from riverbed.operators.state import overdue_alerts
+from riverbed.operators.state import daily_budget, overdue_alerts
 from riverbed.plans import payload_streams
 from riverbed.streaming.replay import Replay, day_batch
 from riverbed.streaming.runs import ReplayRun
@@ -48,6 +48,21 @@ def test_alerts_of_many_devices_share_few_state_rows(spark):
     assert len(got) == len(want) and kept[0] <= 8
 
 
+def test_budgets_of_many_keys_share_few_state_rows(spark):
+    rng = random.Random(6)
+    rows = [(i % 300, DAY + dt.timedelta(seconds=rng.randrange(2 * 86400))) for i in range(3000)]
+    kept = []
+    run = ReplayRun(spark, spark.createDataFrame(rows + rows[:500], "k long, t timestamp"), day_batch("t"),
+                    lambda s: daily_budget(s, "k", "t", 4, shards=8), name="many-keys", lean=False)
+    got = run.run(finish=_state_rows(kept)).result().collect()
+    times = {}
+    for k, t in set(rows):
+        times.setdefault((k, t.date()), []).append(t)
+    want = {(*key, sorted(own)[3], len(own) - 4) for key, own in times.items() if len(own) >= 4}
+    assert {(r.k, r.day, r.exhausted_at.astimezone(dt.timezone.utc), r.over_delivered) for r in got} == want
+    assert kept[0] <= 8
+
+
 def _made_up_messages(spark, tmp_path, topic, unit):
     rng, rows = random.Random(7), []
     for i in range(800):
