ad_daily_budget: run one micro-batch a day and a lighter state

Symptom: every day of impressions cost two micro-batches, the second without any input, and each state store set 4 MB of disk aside at every restart.
Evidence: on 804,000 impressions (event log, 6 cores) 473 tasks took 49, 51 and 62 s of JVM CPU in three runs, 0.9 to 1.5 s of GC and 32 to 43 s of Python CPU. The measuring tool stopped the job on its smallest table at 0.31 GB of disk.
Fix: the replay leaves out the empty micro-batches, as other replays do, no state change looks up the old row just to count the state, disk space is taken when needed, and times are written as plain numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2405 -> 1602 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5118 -> 3028 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.86 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2531 -> 1518 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,6 +13,7 @@ from riverbed.operators.joins import has_match_after, interval_join, latest_befo
 from riverbed.operators.state import daily_budget
 from riverbed.operators.windows import value_ahead
 from riverbed.plans.common import load
+from riverbed.streaming.query import LIGHT_REPLAY, session_settings
 from riverbed.streaming.replay import day_batch
 from riverbed.streaming.runs import ReplayRun
 
@@ -165,9 +166,10 @@ def ad_daily_budget(spark: SparkSession, data_dir: str, budget: int = 50, restar
     One stream drops repeated impressions and counts the rest; it stops and
     resumes from its checkpoint along the way.
     """
-    run = ReplayRun(spark, _impressions(spark, data_dir), day_batch("impressionTime"),
-                    lambda s: daily_budget(s, "impressionAdId", "impressionTime", budget), name="budget", lean=False)
-    told = run.run(restart_every=restart_every).result()
+    with session_settings(spark, LIGHT_REPLAY):
+        run = ReplayRun(spark, _impressions(spark, data_dir), day_batch("impressionTime"),
+                        lambda s: daily_budget(s, "impressionAdId", "impressionTime", budget), name="budget")
+        told = run.run(restart_every=restart_every).result()
     newest = F.max_by("exhausted_at", "over_delivered").alias("exhausted_at")
     return told.groupBy("impressionAdId", "day").agg(newest, F.max("over_delivered").alias("over_delivered"))
 

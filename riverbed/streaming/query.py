@@ -21,6 +21,14 @@ STATE_STORE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+#: For replays, whose progress nobody watches and whose files only this run reads: a state change doesn't look up the old row
+#: just to count the state's rows, a state takes disk space as it needs it and not ahead, and times are written as plain numbers.
+LIGHT_REPLAY = {
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):

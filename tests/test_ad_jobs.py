@@ -29,6 +29,37 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert spark_rows(result) == duck_rows(data_dir, sql, result.columns)
 
 
+@pytest.fixture
+def made_up_ads(spark, tmp_path, monkeypatch):
+    """A folder with four days of made-up impressions and clicks, some repeated or without an ad, and the replays run over it."""
+    import datetime as dt
+
+    first = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    shown = [(first + dt.timedelta(minutes=11 * i, microseconds=i), None if i % 50 == 0 else 1 if i % 3 else i % 7) for i in range(520)]
+    clicks = [(t + dt.timedelta(minutes=i % 90), ad) for i, (t, ad) in enumerate(shown) if i % 4 == 0]
+    for name, column, rows in (("ad_impressions", "impression", shown + shown[::9]), ("ad_clicks", "click", clicks + clicks[::5])):
+        table = spark.createDataFrame(rows, f"{column}Time timestamp, {column}AdId bigint").orderBy(f"{column}Time")
+        table.coalesce(1).write.parquet(str(tmp_path / name))
+        (tmp_path / f"{name}.parquet").symlink_to(next((tmp_path / name).glob("*.parquet")))
+    replays = []
+
+    class Watched(ads.ReplayRun):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs)
+            replays.append(self)
+
+    monkeypatch.setattr(ads, "ReplayRun", Watched)
+    return str(tmp_path), replays
+
+
+def test_daily_budget_runs_one_micro_batch_a_day(spark, made_up_ads):
+    folder, replays = made_up_ads
+    got = ads.ad_daily_budget(spark, folder)
+    assert spark_rows(got) == duck_rows(folder, ads.AD_DAILY_BUDGET_SQL, got.columns) and got.count()
+    done = [x for x in os.listdir(f"{replays[0].checkpoint}/commits") if x.isdigit()]
+    assert len(done) == len(replays[0].replay.batches) + 1  # and one that closes the replay
+
+
 def test_frame_lookup_with_small_frames(spark):
     """Brute force over a made-up table with a hot key, a null key and ties."""
     import datetime as dt
