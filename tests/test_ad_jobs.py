@@ -60,6 +60,16 @@ def test_daily_budget_runs_one_micro_batch_a_day(spark, made_up_ads):
     assert len(done) == len(replays[0].replay.batches) + 1  # and one that closes the replay
 
 
+def test_unclicked_impressions_are_written_with_plain_times(spark, made_up_ads):
+    import pyarrow.parquet as pq
+
+    folder, replays = made_up_ads
+    got = ads.impressions_without_click(spark, folder)
+    assert spark_rows(got) == duck_rows(folder, ads.IMPRESSIONS_WITHOUT_CLICK_SQL, got.columns) and got.count()
+    columns = [pq.ParquetFile(x.removeprefix("file:")).schema for x in got.inputFiles()]
+    assert {x.column(0).physical_type for x in columns} | {x.column(1).physical_type for x in columns} == {"INT64"}
+
+
 def test_frame_lookup_with_small_frames(spark):
     """Brute force over a made-up table with a hot key, a null key and ties."""
     import datetime as dt
