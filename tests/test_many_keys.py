@@ -89,6 +89,20 @@ def test_three_modes_judge_hours_within_longer_batches(spark, tmp_path, monkeypa
     assert n["append"] < n["update"] < n["complete"] == 800 and batches == [2]
 
 
+def test_only_append_runs_again_on_the_last_watermark(spark, tmp_path, monkeypatch):
+    _made_up_messages(spark, tmp_path, "timed-words", 1)
+    monkeypatch.setattr(payload_streams, "scratch_dir", lambda spark, purpose: str(tmp_path / "run"))
+    got = payload_streams.payload_counts_three_modes(spark, str(tmp_path))
+    assert spark_rows(got) == duck_rows(str(tmp_path), payload_streams.PAYLOAD_COUNTS_THREE_MODES_SQL, got.columns)
+    done = {mode: sum(x.name.isdigit() for x in (tmp_path / f"run/checkpoint-{mode}/commits").iterdir()) for mode in payload_streams.MODES}
+    assert done == {"append": 3, "update": 2, "complete": 2}
+
+
+def test_three_modes_of_no_payloads_are_empty(spark, tmp_path):
+    _made_up_messages(spark, tmp_path, "another-topic", 1)
+    assert payload_streams.payload_counts_three_modes(spark, str(tmp_path)).count() == 0
+
+
 def test_corrections_judge_hours_within_longer_batches(spark, tmp_path, monkeypatch):
     _made_up_messages(spark, tmp_path, "timed-words-min", 60)
     batches = _count_batches(monkeypatch)
